@@ -292,20 +292,25 @@ def load_series(
 
 
 def marks_in_force(results: list[LoadResult], run_times: list[datetime], initial: tuple[datetime, datetime]) -> list:
-    """``(run_time, mark after the run)`` pairs, including the initial mark's load."""
-    pairs = [(t, r.new_mark) for t, r in zip(run_times, results)]
-    pairs.append(initial)
-    return sorted(pairs, key=lambda p: p[0])
+    """``(run_time, mark after the run)`` pairs in run order, initial load first.
+
+    The load that stored the initial mark ran before any series run at the
+    same instant, since that run read the mark.
+    """
+    ordered = [(initial[0], 0, initial[1])] + [(t, 1, r.new_mark) for t, r in zip(run_times, results)]
+    return [(t, m) for t, _, m in sorted(ordered, key=lambda p: (p[0], p[1]))]
 
 
 def mark_at(col: str, pairs: list[tuple[datetime, datetime | None]]) -> Column:
     """The mark in force at the instant in ``col``: that of the last run strictly before it.
 
+    ``pairs`` are ``(run time, mark after it)`` in run order.
+
     The schedule is short (one entry per run), so it becomes one CASE
     expression evaluated on executors instead of a join.
     """
     expr = F.lit(None).cast("timestamp_ntz")
-    for t, mark in sorted(pairs, key=lambda p: p[0]):
+    for t, mark in pairs:
         value = ntz(mark) if mark is not None else F.lit(None).cast("timestamp_ntz")
         expr = F.when(F.col(col) > ntz(t), value).otherwise(expr)
     return expr

@@ -226,3 +226,73 @@ SELECT day, count(*) AS versions, count(CASE WHEN lag > 86400000000 THEN 1 END)
        max(lag) AS max_lag_us
 FROM l GROUP BY day
 """
+
+_SERIES_SQL = """
+runs AS (
+  SELECT t, row_number() OVER (ORDER BY t) AS k FROM (
+    SELECT unnest([TIMESTAMP '2024-01-15', TIMESTAMP '2024-02-01', TIMESTAMP '2024-03-01',
+                   TIMESTAMP '2024-04-01', TIMESTAMP '2024-05-01', TIMESTAMP '2024-06-01',
+                   TIMESTAMP '2024-07-01', TIMESTAMP '2024-08-01', TIMESTAMP '2024-09-01']) AS t
+    UNION ALL
+    SELECT greatest(max(CommittedAt), TIMESTAMP '2024-09-01') FROM sales_versions)),
+snap AS (
+  SELECT r.k, v.SaleID, v.StoreCode, v.Quantity, v.Amount, v.Status, v.Note, v.UpdatedAt
+  FROM runs r JOIN sales_versions v ON v.CommittedAt <= r.t
+  QUALIFY row_number() OVER (PARTITION BY r.k, v.SaleID ORDER BY v.ChangeID DESC) = 1),
+news AS (SELECT r.k, r.t, (SELECT max(UpdatedAt) FROM snap s WHERE s.k = r.k) AS new FROM runs r),
+init AS (SELECT max(LastLoadedAt) AS m FROM load_marks WHERE TableName = 'SalesData'),
+bounds AS (
+  SELECT k, t, new,
+         max(new) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_new,
+         max(new) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto_new
+  FROM news),
+marks AS (
+  SELECT b.k, b.t, b.new,
+         CASE WHEN init.m IS NULL THEN b.prev_new
+              WHEN b.prev_new IS NULL OR b.prev_new < init.m THEN init.m ELSE b.prev_new END AS old,
+         CASE WHEN init.m IS NULL THEN b.upto_new
+              WHEN b.upto_new IS NULL OR b.upto_new < init.m THEN init.m ELSE b.upto_new END AS after
+  FROM bounds b, init),
+copies AS (
+  SELECT s.*, m.k AS run FROM snap s JOIN marks m ON s.k = m.k
+  WHERE s.UpdatedAt IS NOT NULL AND (m.old IS NULL OR s.UpdatedAt > m.old) AND s.UpdatedAt <= m.new),
+dest AS (
+  SELECT SaleID, StoreCode, Quantity, Amount, Status, Note, UpdatedAt FROM copies
+  QUALIFY row_number() OVER (PARTITION BY SaleID ORDER BY run DESC) = 1)
+"""
+
+INCREMENTAL_LOAD_SERIES_SQL = f"""
+WITH {_SERIES_SQL}
+SELECT * FROM dest
+"""
+
+MISSED_LATE_CHANGES_SQL = f"""
+WITH {_SERIES_SQL},
+pairs AS (
+  SELECT t, 1 AS seq, after AS mark FROM marks
+  UNION ALL SELECT TIMESTAMP '2024-03-01', 0, m FROM init),
+v AS (SELECT DISTINCT * FROM sales_versions),
+at_commit AS (
+  SELECT v.ChangeID, v.SaleID, v.UpdatedAt, v.CommittedAt,
+         (SELECT p.mark FROM pairs p WHERE p.t < v.CommittedAt ORDER BY p.t DESC, p.seq DESC LIMIT 1)
+           AS mark_at_commit
+  FROM v)
+SELECT ChangeID, SaleID, UpdatedAt, CommittedAt, mark_at_commit,
+       CASE WHEN UpdatedAt IS NULL THEN 'null_updated_at' ELSE 'late_commit' END AS reason
+FROM at_commit
+WHERE UpdatedAt IS NULL OR (mark_at_commit IS NOT NULL AND UpdatedAt <= mark_at_commit)
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH {_SERIES_SQL},
+{_SOURCE_SQL.strip()}
+SELECT coalesce(s.SaleID, d.SaleID) AS SaleID,
+       CASE WHEN d.SaleID IS NULL THEN 'missing' ELSE 'stale' END AS status,
+       d.UpdatedAt AS dest_UpdatedAt, s.UpdatedAt AS source_UpdatedAt
+FROM src s FULL OUTER JOIN dest d ON s.SaleID = d.SaleID
+WHERE (d.SaleID IS NOT NULL OR s.UpdatedAt IS NULL OR s.UpdatedAt > TIMESTAMP '2024-03-01 00:00:00')
+  AND (d.SaleID IS NULL OR s.SaleID IS NULL
+       OR s.StoreCode IS DISTINCT FROM d.StoreCode OR s.Quantity IS DISTINCT FROM d.Quantity
+       OR s.Amount IS DISTINCT FROM d.Amount OR s.Status IS DISTINCT FROM d.Status
+       OR s.Note IS DISTINCT FROM d.Note OR s.UpdatedAt IS DISTINCT FROM d.UpdatedAt)
+"""

@@ -115,3 +115,15 @@ def test_history_has_one_current_row_per_sale(spark, sf0001):
     hist = jobs.sale_version_history(spark, sf0001)
     per_sale = hist.groupBy("SaleID").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
     assert per_sale.where("c != 1").count() == 0
+
+
+SERIES = [
+    (jobs.incremental_load_series, jobs.INCREMENTAL_LOAD_SERIES_SQL),
+    (jobs.missed_late_changes, jobs.MISSED_LATE_CHANGES_SQL),
+    (jobs.load_reconciliation, jobs.LOAD_RECONCILIATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SERIES, ids=[c[0].__name__ for c in SERIES])
+def test_series_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
