@@ -33,6 +33,20 @@ def test_regional_sales_matches_sql(spark, sf001):
     assert_same(jobs.regional_sales_table(spark, sf001), sf001, jobs.REGIONAL_SALES_SQL)
 
 
+ODD_CASES = [
+    (jobs.monthly_revenue_table, jobs.MONTHLY_REVENUE_SQL),
+    (jobs.segment_ranking_table, jobs.SEGMENT_RANKING_SQL),
+    (jobs.product_performance_table, jobs.PRODUCT_PERFORMANCE_SQL),
+    (jobs.regional_sales_table, jobs.REGIONAL_SALES_SQL),
+    (jobs.ecommerce_layer_counts, jobs.ECOMMERCE_LAYER_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_reports_match_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
+
+
 def test_layer_counts_match_sql(spark, sf001):
     assert_same(jobs.ecommerce_layer_counts(spark, sf001), sf001, jobs.ECOMMERCE_LAYER_COUNTS_SQL)
 
