@@ -24,13 +24,18 @@ def _splits(values: DataFrame, col: str, ranges: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
-def count_strictly_below(df: DataFrame, value_col: str, out_col: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def count_strictly_below(
+    df: DataFrame, value_col: str, out_col: str, ranges: int = DEFAULT_RANGES, weight: str | None = None
+) -> DataFrame:
     """Add ``out_col``: the number of rows of ``df`` whose value is smaller.
 
+    With ``weight`` the rows' weights are summed instead of counted.
     ``value_col`` must be numeric and non-NULL. The cut points (at most
     ``ranges`` numbers) are the only data that reaches the driver.
     """
-    counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    out_type = "bigint" if weight is None else "double"
+    counts = df.groupBy(value_col).agg(measure.alias("_c"))
     as_double = counts.withColumn("_v", F.col(value_col).cast("double"))
     splits = _splits(as_double, "_v", ranges)
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(as_double)
@@ -45,7 +50,7 @@ def count_strictly_below(df: DataFrame, value_col: str, out_col: str, ranges: in
     within = Window.partitionBy("_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     below = (
         bucketed.join(F.broadcast(offsets), on="_b")
-        .withColumn(out_col, (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).cast("bigint"))
+        .withColumn(out_col, (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0))).cast(out_type))
         .select(value_col, out_col)
     )
     return df.join(below, on=value_col, how="left")

@@ -155,6 +155,7 @@ def test_customer_rules(spark):
 def test_reports_on_small_master(spark):
     schema = ec.MASTER_COLUMNS
     base = {c: None for c in schema}
+    base["Orders_ProcessedAt"] = AT
 
     def row(**kw):
         r = dict(base)
