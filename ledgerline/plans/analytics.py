@@ -41,6 +41,9 @@ def _ym(master: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(master: DataFrame) -> DataFrame:
+    """Per CustomerID value: orders, exact revenue, mean order value, first and last
+    order date, and whether the customer has a clean profile. Dangling ids
+    and -1 are ordinary rows."""
     agg = master.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         exact_sum("NetAmount").alias("revenue"),
@@ -55,6 +58,8 @@ def customer_lifetime_value(master: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_category(master: DataFrame) -> DataFrame:
+    """Orders and revenue per month and product category (NULL for orders
+    without a clean product), with the category's share of the month."""
     agg = _ym(master).groupBy("Year", "Month", "Category").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue")
     )
@@ -90,6 +95,8 @@ def top_products_per_category(performance: DataFrame, k: int = 3) -> DataFrame:
 
 
 def segment_revenue_by_state(master: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per customer home state and segment, over
+    orders whose customer has a clean profile."""
     return _with_customer(master).groupBy("State", "CustomerSegment").agg(
         F.countDistinct("CustomerID").alias("customers"),
         F.count(F.lit(1)).alias("orders"),
@@ -98,6 +105,8 @@ def segment_revenue_by_state(master: DataFrame) -> DataFrame:
 
 
 def brand_performance(master: DataFrame) -> DataFrame:
+    """Orders, distinct products and revenue per brand of clean products,
+    with a dense revenue rank."""
     agg = _with_product(master).groupBy("Brand").agg(
         F.count(F.lit(1)).alias("orders"),
         F.countDistinct("ProductID").alias("products"),
@@ -118,6 +127,8 @@ def customer_months(master: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_monthly(master: DataFrame) -> DataFrame:
+    """Per month: customers ordering for the first time versus returning
+    customers, with the revenue of each group."""
     cm = customer_months(master)
     is_new = F.col("_m") == F.col("_first")
     return cm.groupBy("Year", "Month").agg(
@@ -130,6 +141,7 @@ def new_vs_returning_monthly(master: DataFrame) -> DataFrame:
 
 
 def cohort_retention(master: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N months later."""
     cm = customer_months(master).withColumn("months_since", (F.col("_m") - F.col("_first")).cast("int"))
     active = cm.groupBy("_first", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
     size = F.sum(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("_first"))
@@ -143,6 +155,8 @@ def cohort_retention(master: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(master: DataFrame) -> DataFrame:
+    """Per segment of clean customers: customers, those with two or more
+    distinct orders, and the share."""
     per_customer = _with_customer(master).groupBy("CustomerSegment", "CustomerID").agg(
         F.countDistinct("OrderID").alias("_orders")
     )
@@ -153,6 +167,7 @@ def repeat_purchase_rate(master: DataFrame) -> DataFrame:
 
 
 def age_band(col: str = "Age"):
+    """The age band label of ``col`` (NULL outside 18 to 80)."""
     expr = F.lit(None).cast("string")
     for label, lo, hi in reversed(AGE_BANDS):
         expr = F.when(F.col(col).between(lo, hi), F.lit(label)).otherwise(expr)
@@ -160,6 +175,7 @@ def age_band(col: str = "Age"):
 
 
 def age_band_revenue(master: DataFrame) -> DataFrame:
+    """Customers, orders, revenue and mean order value per age band."""
     agg = _with_customer(master).groupBy(age_band().alias("age_band")).agg(
         F.countDistinct("CustomerID").alias("customers"),
         F.count(F.lit(1)).alias("orders"),
@@ -169,6 +185,8 @@ def age_band_revenue(master: DataFrame) -> DataFrame:
 
 
 def customer_registration_lag(master: DataFrame) -> DataFrame:
+    """Days from registration to first clean order, per customer with a
+    parsed registration date (negative if the order came first)."""
     rows = _with_customer(master).where(F.col("RegistrationDate").isNotNull())
     agg = rows.groupBy("CustomerID").agg(
         F.max("RegistrationDate").alias("RegistrationDate"),
@@ -182,6 +200,8 @@ def customer_registration_lag(master: DataFrame) -> DataFrame:
 
 
 def category_co_purchase(master: DataFrame) -> DataFrame:
+    """Customers buying from both categories of each pair, with each
+    category's buyers and the confidence of A implying B."""
     pairs = pair_counts(_with_product(master), "CustomerID", "Category")
     return pairs.select(
         F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"), "both", "customers_a",
@@ -190,6 +210,8 @@ def category_co_purchase(master: DataFrame) -> DataFrame:
 
 
 def payment_method_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and mean order value per payment method and year,
+    spellings kept apart."""
     agg = orders.groupBy("PaymentMethod", year_of("OrderDate").alias("Year")).agg(
         F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue")
     )
@@ -249,6 +271,8 @@ def approx_customers_by_state_month(master: DataFrame, lg_k: int = 14) -> DataFr
 
 
 def approx_order_value_quantiles(master: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of order value per
+    category (rank error about 1/accuracy), with exact row counts."""
     q = F.percentile_approx("NetAmount", [0.5, 0.9, 0.99], accuracy)
     agg = _with_product(master).groupBy("Category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(

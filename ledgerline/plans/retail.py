@@ -126,6 +126,7 @@ def region_running_total(monthly: DataFrame) -> DataFrame:
 
 
 def rep_rank_within_region(clean: DataFrame) -> DataFrame:
+    """Sales reps ranked by revenue (dense) inside each region, NULL rep kept."""
     agg = clean.groupBy("Region", "SalesRep").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue")
     )
@@ -133,6 +134,8 @@ def rep_rank_within_region(clean: DataFrame) -> DataFrame:
 
 
 def category_discount(clean: DataFrame) -> DataFrame:
+    """Per category: sales, revenue, mean discount and the share of sales
+    with a discount above zero."""
     agg = clean.groupBy("Category").agg(
         F.count(F.lit(1)).alias("orders"),
         exact_sum("NetAmount").alias("revenue"),

@@ -91,3 +91,19 @@ def test_registered_streams_run(spark, sf0001):
 def test_feed_jobs_match_sql(spark, sf001, job, sql):
     from .oracle import assert_same
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_hourly_totals_equal_brute_force_for_closed_hours(spark, sf0001):
+    out = jobs.stream_store_hourly_totals(spark, sf0001)
+    from .oracle import assert_same
+    # One input file is one batch, so nothing is late; an hour is emitted once
+    # the watermark (latest change time minus one day) has passed its end.
+    sql = """
+    WITH v AS (SELECT DISTINCT * FROM sales_versions WHERE UpdatedAt IS NOT NULL),
+    w AS (SELECT max(UpdatedAt) - INTERVAL 1 DAY AS mark FROM v)
+    SELECT StoreCode, date_trunc('hour', UpdatedAt) AS hour_start, CAST(sum(Amount) AS DECIMAL(38,2)) AS amount,
+           count(*) AS versions
+    FROM v, w GROUP BY StoreCode, date_trunc('hour', UpdatedAt), w.mark
+    HAVING date_trunc('hour', UpdatedAt) + INTERVAL 1 HOUR <= w.mark
+    """
+    assert_same(out, sf0001, sql)
