@@ -25,8 +25,9 @@ from ..sources.tables import ROW_ID
 
 UNKNOWN = "Unknown"
 
-# A product catalogue up to this many rows is broadcast to the order join.
-PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
+# A product catalogue up to this many rows (tens of megabytes) is broadcast to
+# the order join; a larger one goes through a shuffle join.
+PRODUCT_BROADCAST_MAX_ROWS = 100_000
 
 ORDER_REQUIRED = ["OrderID", "CustomerID", "ProductID", "NetAmount", "OrderDate"]
 CUSTOMER_REQUIRED = ["CustomerID", "FirstName", "LastName"]
