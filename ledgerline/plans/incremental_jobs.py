@@ -119,6 +119,12 @@ def incremental_load_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.destination_table(spark, state, inc.source_table(versions))
 
 
+def incremental_series_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The record each series run leaves: run time, bounds and rows copied."""
+    _, state, _, _ = _series(spark, source_dir)
+    return inc.run_log(spark, state).select("run_time", "old_mark", "new_mark", "copied_rows")
+
+
 def missed_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     versions, _, times, results = _series(spark, source_dir)
     initial = inc.read_mark(_marks(spark, source_dir), inc.SOURCE_NAME).first()["LastLoadedAt"]
@@ -296,3 +302,12 @@ WHERE (d.SaleID IS NOT NULL OR s.UpdatedAt IS NULL OR s.UpdatedAt > TIMESTAMP '2
        OR s.Amount IS DISTINCT FROM d.Amount OR s.Status IS DISTINCT FROM d.Status
        OR s.Note IS DISTINCT FROM d.Note OR s.UpdatedAt IS DISTINCT FROM d.UpdatedAt)
 """
+
+INCREMENTAL_SERIES_RUN_LOG_SQL = f"""
+WITH {_SERIES_SQL},
+n AS (SELECT m.k, count(c.SaleID) AS copied FROM marks m LEFT JOIN copies c ON c.run = m.k GROUP BY m.k)
+SELECT m.t AS run_time, m.old AS old_mark,
+       CASE WHEN m.new IS NOT NULL AND (m.old IS NULL OR m.new > m.old) THEN m.new ELSE m.old END AS new_mark,
+       n.copied AS copied_rows
+FROM marks m JOIN n ON n.k = m.k
+"""

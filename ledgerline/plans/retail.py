@@ -163,6 +163,23 @@ def year_over_year_by_region(clean: DataFrame) -> DataFrame:
     )
 
 
+def rep_monthly_trend(clean: DataFrame) -> DataFrame:
+    """Per sales rep and stored month: sales, revenue and growth on the month before.
+
+    The previous month counts only if the rep has a row for exactly that
+    calendar month; the window runs per rep over at most one row per month.
+    """
+    rows = clean.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
+    agg = rows.groupBy("SalesRep", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue")
+    )
+    idx = F.col("Year") * 12 + F.col("Month")
+    w = Window.partitionBy("SalesRep").orderBy(idx).rangeBetween(-1, -1)
+    return agg.withColumn("prev_month_revenue", F.first("revenue").over(w)).withColumn(
+        "mom_growth", growth("revenue", "prev_month_revenue")
+    )
+
+
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """Daily revenue with a trailing seven-calendar-day total."""
     daily = clean.groupBy("SaleDate").agg(F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue"))
@@ -301,6 +318,10 @@ def year_over_year_by_region_table(spark, source_dir):
     return year_over_year_by_region(_clean(spark, source_dir))
 
 
+def rep_monthly_trend_table(spark, source_dir):
+    return rep_monthly_trend(_clean(spark, source_dir))
+
+
 def daily_revenue_table(spark, source_dir):
     return daily_revenue(_clean(spark, source_dir))
 
@@ -468,3 +489,13 @@ FROM ranked
 WHERE rn > 1 OR SaleID IS NULL OR SaleDate IS NULL OR ProductName IS NULL OR Region IS NULL
    OR NetAmount IS NULL OR Status IS NULL OR Status <> 'Completed'
 """
+
+RETAIL_REP_MONTHLY_TREND_SQL = f"""
+WITH {_CLEAN_SQL},
+g AS (SELECT SalesRep, Year, Month, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
+      FROM clean WHERE Year IS NOT NULL AND Month IS NOT NULL GROUP BY SalesRep, Year, Month)
+SELECT a.SalesRep, a.Year, a.Month, a.orders, a.revenue, b.revenue AS prev_month_revenue,
+       CASE WHEN b.revenue <> 0 THEN CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS mom_growth
+FROM g a LEFT JOIN g b ON a.SalesRep IS NOT DISTINCT FROM b.SalesRep
+  AND b.Year * 12 + b.Month = a.Year * 12 + a.Month - 1
+"""

@@ -121,6 +121,7 @@ SERIES = [
     (jobs.incremental_load_series, jobs.INCREMENTAL_LOAD_SERIES_SQL),
     (jobs.missed_late_changes, jobs.MISSED_LATE_CHANGES_SQL),
     (jobs.load_reconciliation, jobs.LOAD_RECONCILIATION_SQL),
+    (jobs.incremental_series_run_log, jobs.INCREMENTAL_SERIES_RUN_LOG_SQL),
 ]
 
 

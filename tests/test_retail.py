@@ -26,6 +26,7 @@ CASES = [
     (retail.daily_revenue_table, retail.RETAIL_DAILY_REVENUE_SQL),
     (retail.segment_region_mix_table, retail.RETAIL_SEGMENT_REGION_MIX_SQL),
     (retail.stored_period_mismatch_table, retail.STORED_PERIOD_MISMATCH_SQL),
+    (retail.rep_monthly_trend_table, retail.RETAIL_REP_MONTHLY_TREND_SQL),
     (retail.retail_quarantine, retail.RETAIL_SALES_QUARANTINE_SQL),
 ]
 
