@@ -120,13 +120,17 @@ def store_hourly_totals(versions: DataFrame, root: str, lateness: str = "1 day",
     counted; replays within it are dropped. Versions without a change time
     cannot be placed in an hour and are skipped.
     """
-    timed = versions.where(F.col("UpdatedAt").isNotNull()).withColumn("_et", F.col("UpdatedAt").cast("timestamp"))
+    # Event time must be a zoned timestamp: take the change time's microseconds
+    # since the epoch as an instant, so no session time zone shifts any hour.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("UpdatedAt")))
+    timed = versions.where(F.col("UpdatedAt").isNotNull()).withColumn("_et", event_time)
     totals = (
         timed.withWatermark("_et", lateness)
         .dropDuplicatesWithinWatermark(["ChangeID"])
-        .groupBy("StoreCode", F.window("_et", "1 hour").alias("hour"))
+        .groupBy("StoreCode", F.window("_et", "1 hour"), F.date_trunc("hour", "UpdatedAt").alias("hour_start"))
         .agg(F.sum("Amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("versions"))
-        .select("StoreCode", F.col("hour.start").cast("timestamp_ntz").alias("hour_start"), "amount", "versions")
+        .select("StoreCode", "hour_start", "amount", "versions")
     )
     writer = (
         totals.writeStream.outputMode("append").format("parquet")
