@@ -10,6 +10,7 @@ like the raw tables; the tests compare both.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import audit_time
-from ..sources.sinks import partitioned_overwrite, qualified, read_back, table_overwrite
+from ..sources.sinks import partitioned_overwrite, read_back, table_overwrite, table_row_counts
 from ..sources.tables import read_table
 from . import ecommerce as ec
 
+_log = logging.getLogger(__name__)
+
 MASTER_TABLE = "salesdata"
 MONTHLY_TABLE = "monthlyrevenue_salesdata"
 SEGMENT_TABLE = "customersegmentation_salesdata"
@@ -193,21 +196,8 @@ def run_ecommerce_pipeline(
     written.append(table_overwrite(ec.segment_ranking(stored), SEGMENT_TABLE, namespace))
     written.append(table_overwrite(ec.product_performance(stored), PRODUCT_TABLE, namespace))
     written.append(write_regional(ec.regional_sales(stored), namespace))
-    return PipelineRun(written_table_counts(spark, written), layers)
-
-
-def written_table_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per table: its name (without namespace) and current row count."""
-    parts = [
-        spark.read.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n.split(".")[-1]).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    _log.info("e-commerce layer row counts: %s", layers)
+    return PipelineRun(table_row_counts(spark, written), layers)
 
 
 def ecommerce_medallion_run(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
@@ -215,10 +205,6 @@ def ecommerce_medallion_run(spark: SparkSession, source_dir: str, namespace: str
     return run_ecommerce_pipeline(spark, read_shop(spark, source_dir), namespace).tables
 
 
-def master_table_name(namespace: str | None = None) -> str:
-    return qualified(namespace, MASTER_TABLE)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the e-commerce results.
 

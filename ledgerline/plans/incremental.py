@@ -263,6 +263,17 @@ def _log_run(spark, state, source_name, old, new, copied, run_time) -> None:
     row.write.mode("append").parquet(state.runs)
 
 
+def compact_destination(spark: SparkSession, state: LoadState, source: DataFrame, target: str,
+                        keys: list[str] | None = ("SaleID",)) -> str:
+    """Write the destination's current view (latest batch per key) to a new location.
+
+    The batch history stays where it is; readers can switch to the compact
+    copy, and later batches keep landing in the original destination.
+    """
+    destination_table(spark, state, source, keys).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def run_log(spark: SparkSession, state: LoadState) -> DataFrame:
     """Each finished run's bounds and copied row count."""
     return spark.read.parquet(state.runs)

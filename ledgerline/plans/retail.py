@@ -11,9 +11,10 @@ there; ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, year_of
@@ -24,9 +25,11 @@ from ..operators.filters import first_failed_rule
 from ..operators.metrics import dense_rank_within, running_total, top_k
 from ..operators.quarantine import split_clean_and_quarantine
 from ..session import audit_time, job_dir
-from ..sources.sinks import table_overwrite
+from ..sources.sinks import table_overwrite, table_row_counts
 from ..sources.tables import ROW_ID, read_table, read_table_with_row_id
 
+_log = logging.getLogger(__name__)
+
 REQUIRED = ["SaleID", "SaleDate", "ProductName", "Region", "NetAmount"]
 COMPLETED = "Completed"
 
@@ -269,8 +272,6 @@ def run_retail_pipeline(
     reads that copy, so deduplication runs once per run. Returns the written
     tables' row counts and the raw and clean layer counts.
     """
-    from pyspark.sql import Observation
-
     at = at or audit_time()
     raw_obs, clean_obs = Observation("raw"), Observation("clean")
     clean = clean_sales(raw.observe(raw_obs, F.count(F.lit(1)).alias("rows")), at)
@@ -284,9 +285,8 @@ def run_retail_pipeline(
         table_overwrite(rep_scorecard(silver), REP_TABLE, namespace),
         table_overwrite(segment_summary(silver), SEGMENT_TABLE, namespace),
     ]
-    from .ecommerce_jobs import written_table_counts
-
-    return written_table_counts(spark, names), layers
+    _log.info("retail layer row counts: %s", layers)
+    return table_row_counts(spark, names), layers
 
 
 def retail_medallion_run(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:

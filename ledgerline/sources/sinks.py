@@ -7,6 +7,7 @@ replaces the earlier files instead of failing on a non-empty folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import job_dir
 
@@ -71,6 +72,20 @@ def read_back(spark: SparkSession, full_name: str, columns: list[str]) -> DataFr
     return spark.read.table(full_name).select(*columns)
 
 
+def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per table: its name (without namespace) and current row count."""
+    parts = [
+        spark.read.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n.split(".")[-1]).alias("table_name"), "row_count"
+        )
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,

@@ -12,8 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import schemas
-
 ROW_ID = "_row_id"
 
 
@@ -62,8 +60,3 @@ def csv_scan(spark: SparkSession, path: str, schema=None, infer: bool = False) -
     elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
-
-
-def raw_schema(name: str):
-    """Declared schema of a raw table, or None if it is not one of ours."""
-    return schemas.BY_NAME.get(name)

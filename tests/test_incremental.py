@@ -128,3 +128,16 @@ SERIES = [
 @pytest.mark.parametrize("job,sql", SERIES, ids=[c[0].__name__ for c in SERIES])
 def test_series_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_compaction_keeps_the_current_view(spark, scratch):
+    source = spark.createDataFrame([_row(i, dt.datetime(2024, 2, i)) for i in range(1, 4)], SCHEMA)
+    marks = spark.createDataFrame([("SalesData", None)], MARKS)
+    state = inc.LoadState(os.path.join(scratch, "compact"))
+    inc.prepare_state(state, marks, source)
+    inc.incremental_load(spark, source, state)
+    changed = source.withColumn("UpdatedAt", F.col("UpdatedAt") + F.expr("INTERVAL 30 DAYS"))
+    inc.incremental_load(spark, changed, state)
+    target = inc.compact_destination(spark, state, source, os.path.join(scratch, "compact-out"))
+    assert rows_of(spark.read.parquet(target)) == rows_of(inc.destination_table(spark, state, source))
+    assert rows_of(spark.read.parquet(target)) == rows_of(changed)
