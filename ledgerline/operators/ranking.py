@@ -31,7 +31,7 @@ def count_strictly_below(
 
     With ``weight`` the rows' weights are summed instead of counted.
     ``value_col`` must be numeric and non-NULL. The cut points (at most
-    ``ranges`` numbers) are the only data that reaches the driver.
+    ``ranges`` numbers) are the only data that reaches the Spark driver.
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     out_type = "bigint" if weight is None else "double"

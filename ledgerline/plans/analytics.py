@@ -23,7 +23,7 @@ from . import ecommerce as ec
 
 AGE_BANDS = [("18-24", 18, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54), ("55-64", 55, 64),
              ("65-80", 65, 80)]
-RFM_REFERENCE_DATE = date(2025, 1, 1)
+RFM_AS_OF_DATE = date(2025, 1, 1)
 TREND_FIRST_YEAR = 2021
 TREND_LAST_YEAR = 2024
 
@@ -288,7 +288,7 @@ def heavy_products(orders: DataFrame, total: int, min_share: float = 0.01) -> Da
     )
 
 
-def rfm_scores(orders: DataFrame, reference: date = RFM_REFERENCE_DATE, customers: int | None = None) -> DataFrame:
+def rfm_scores(orders: DataFrame, as_of: date = RFM_AS_OF_DATE, customers: int | None = None) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 for every ordering customer.
 
     A score is ``1 + floor(5 b / N)`` with ``b`` the customers strictly worse
@@ -296,7 +296,7 @@ def rfm_scores(orders: DataFrame, reference: date = RFM_REFERENCE_DATE, customer
     rank (:func:`count_strictly_below`), never a global window.
     """
     per = orders.groupBy("CustomerID").agg(
-        F.datediff(F.lit(reference), F.max("OrderDate")).cast("int").alias("recency_days"),
+        F.datediff(F.lit(as_of), F.max("OrderDate")).cast("int").alias("recency_days"),
         F.countDistinct("OrderID").alias("frequency"),
         exact_sum("NetAmount").alias("monetary"),
     )

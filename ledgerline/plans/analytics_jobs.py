@@ -113,7 +113,7 @@ def rfm_customer_scores(spark, source_dir):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as DuckDB SQL.
 
 
 def _mean_sql(s: str, n: str) -> str:

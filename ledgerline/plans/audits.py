@@ -138,7 +138,7 @@ def retail_sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as DuckDB SQL.
 
 
 DUPLICATE_KEY_REPORT_SQL = """

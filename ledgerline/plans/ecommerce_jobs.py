@@ -206,7 +206,7 @@ def ecommerce_medallion_run(spark: SparkSession, source_dir: str, namespace: str
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the e-commerce results.
+# The e-commerce results stated as DuckDB SQL.
 
 
 def _title_sql(expr: str) -> str:

@@ -4,7 +4,7 @@ The source table is rebuilt from its change feed: per SaleID, the committed
 version with the greatest ChangeID (replayed copies count once). A load copies
 source rows whose change time lies in ``(old mark, new mark]``, where ``old``
 is the stored mark of the source and ``new`` the source's latest change time,
-fixed before copying. Only these two timestamps reach the driver; rows stay on
+fixed before copying. Only these two timestamps reach the Spark driver; rows stay on
 executors.
 
 Safe reruns without transactions:

@@ -147,7 +147,7 @@ def feed_commit_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as DuckDB SQL.
 
 _SOURCE_SQL = """
 src AS (

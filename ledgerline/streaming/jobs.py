@@ -77,7 +77,7 @@ def stream_store_hourly_totals(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of the feed streams.
+# The final state of the feed streams stated as DuckDB SQL.
 
 SALES_FEED_REPLICA_SQL = """
 SELECT SaleID, ChangeID, StoreCode, Quantity, Amount, Status, Note, UpdatedAt FROM (
