@@ -1,0 +1 @@
+"""Column functions: money, text and dates."""

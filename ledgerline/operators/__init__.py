@@ -1,0 +1 @@
+"""DataFrame operators used by the jobs."""

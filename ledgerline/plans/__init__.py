@@ -1,0 +1 @@
+"""The jobs: cleaning, reports, incremental loads, analytics, audits and models."""

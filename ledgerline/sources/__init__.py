@@ -1,0 +1 @@
+"""Readers, schemas and sinks for raw tables and written reports."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the cleaning, reports and change-feed jobs."""
