@@ -56,12 +56,13 @@ def table_overwrite(
 def partitioned_overwrite(
     df: DataFrame, name: str, by: list[str], namespace: str | None = None, fmt: str = "parquet"
 ) -> str:
-    """Replace a whole table laid out by ``by``, one file set per value.
+    """Replace a whole table laid out by ``by``.
 
-    Rows are clustered on the layout columns first so each value is written by
-    one task instead of one small file per task and value.
+    Rows are rebalanced on the layout columns first, so each value is written
+    by few tasks instead of one small file per task and value; adaptive
+    execution splits a value that holds too many rows for one task.
     """
-    return table_overwrite(df.repartition(*by), name, namespace, fmt, partition_by=by)
+    return table_overwrite(df.hint("rebalance", *by), name, namespace, fmt, partition_by=by)
 
 
 def read_back(spark: SparkSession, full_name: str, columns: list[str]) -> DataFrame:
