@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
 def keep_value(df: DataFrame, col: str, value) -> DataFrame:
@@ -20,6 +21,22 @@ def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(how="any", subset=cols)
 
 
+def missing_any(cols: list[str], schema: StructType | None = None) -> Column:
+    """Any listed column NULL, or NaN where ``schema`` says it is floating point.
+
+    The condition form of :func:`require_columns`, for rule chains.
+    """
+    floating = (
+        {f.name for f in schema.fields if isinstance(f.dataType, (DoubleType, FloatType))} if schema else set()
+    )
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+        if c in floating:
+            cond = cond | F.isnan(F.col(c))
+    return cond
+
+
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
     """Drop rows equal to ``value``. Like SQL ``!=``, NULL is dropped too."""
     return df.where(F.col(col) != F.lit(value))

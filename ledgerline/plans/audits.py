@@ -117,24 +117,24 @@ def order_status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_profile(read_table(spark, source_dir, "shop_orders"))
 
 
-def _quarantine(spark, source_dir, table, key, rules, stored_as) -> DataFrame:
+def _quarantine(spark, source_dir, table, key, rules_for, stored_as) -> DataFrame:
     raw = read_table_with_row_id(spark, source_dir, table)
-    _, quarantined = split_clean_and_quarantine(raw, [key], rules)
+    _, quarantined = split_clean_and_quarantine(raw, [key], rules_for(raw.schema))
     name = table_overwrite(quarantined, stored_as)
     return spark.read.table(name)
 
 
 def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows cleaning removes, stored in their own table and returned."""
-    return _quarantine(spark, source_dir, "shop_orders", "OrderID", ec.order_rules(), "orders_quarantine")
+    return _quarantine(spark, source_dir, "shop_orders", "OrderID", ec.order_rules, "orders_quarantine")
 
 
 def customers_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _quarantine(spark, source_dir, "shop_customers", "CustomerID", ec.customer_rules(), "customers_quarantine")
+    return _quarantine(spark, source_dir, "shop_customers", "CustomerID", ec.customer_rules, "customers_quarantine")
 
 
 def retail_sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _quarantine(spark, source_dir, "retail_sales", "SaleID", retail.sale_rules(), "retail_sales_quarantine")
+    return _quarantine(spark, source_dir, "retail_sales", "SaleID", retail.sale_rules, "retail_sales_quarantine")
 
 
 # ---------------------------------------------------------------------------

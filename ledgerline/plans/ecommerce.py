@@ -14,12 +14,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.dates import month_of, parse_iso_date, year_of
 from ..functions.text import title_trim, trim_spaces, upper_trim
 from ..operators.dedupe import keep_first_by_key
 from ..operators.enrich import has_at_most, left_enrich
-from ..operators.filters import first_failed_rule, known_only
+from ..operators.filters import first_failed_rule, known_only, missing_any
 from ..operators.metrics import dense_rank_global, dense_rank_within, order_metrics, running_total
 from ..sources.tables import ROW_ID
 
@@ -34,35 +35,28 @@ CUSTOMER_REQUIRED = ["CustomerID", "FirstName", "LastName"]
 PRODUCT_REQUIRED = ["ProductID", "ProductName", "Category"]
 
 
-def _any_null(cols: list[str]) -> Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
-def order_rules() -> list[tuple[str, Column]]:
+def order_rules(schema: StructType | None = None) -> list[tuple[str, Column]]:
     """Why a surviving order row is removed, in the order the checks apply."""
     status = F.upper(F.col("Status"))
     return [
-        ("missing_required", _any_null(ORDER_REQUIRED)),
+        ("missing_required", missing_any(ORDER_REQUIRED, schema)),
         ("cancelled", status.isNull() | (status == "CANCELLED")),
     ]
 
 
-def customer_rules() -> list[tuple[str, Column]]:
+def customer_rules(schema: StructType | None = None) -> list[tuple[str, Column]]:
     active = upper_trim("IsActive")
     return [
-        ("missing_required", _any_null(CUSTOMER_REQUIRED)),
+        ("missing_required", missing_any(CUSTOMER_REQUIRED, schema)),
         ("inactive", active.isNull() | (active == "NO")),
         ("age_out_of_range", F.col("Age").isNull() | ~F.col("Age").between(18, 80)),
     ]
 
 
-def product_rules() -> list[tuple[str, Column]]:
+def product_rules(schema: StructType | None = None) -> list[tuple[str, Column]]:
     status = upper_trim("Status")
     return [
-        ("missing_required", _any_null(PRODUCT_REQUIRED)),
+        ("missing_required", missing_any(PRODUCT_REQUIRED, schema)),
         ("inactive", status.isNull() | (status == "INACTIVE")),
     ]
 
@@ -81,7 +75,7 @@ def clean_orders(orders: DataFrame, at: datetime) -> DataFrame:
     ``CANCELLED`` (or NULL) is removed; ``' CANCELLED '`` and ``CANCELED``
     stay. ``Orders_ProcessedAt`` is ``at`` on every row.
     """
-    kept = _passing_survivors(orders, "OrderID", order_rules())
+    kept = _passing_survivors(orders, "OrderID", order_rules(orders.schema))
     return kept.withColumn("Status", F.upper("Status")).withColumn(
         "Orders_ProcessedAt", F.lit(at).cast("timestamp")
     )
@@ -95,7 +89,7 @@ def clean_customers(customers: DataFrame, at: datetime) -> DataFrame:
     ``RegistrationDate`` is parsed strictly as ``yyyy-MM-dd`` (else NULL);
     ``IsActive`` is trimmed and upper-cased, and only ``NO`` means inactive.
     """
-    kept = _passing_survivors(customers, "CustomerID", customer_rules())
+    kept = _passing_survivors(customers, "CustomerID", customer_rules(customers.schema))
     kept = kept.fillna({"City": UNKNOWN, "CustomerSegment": UNKNOWN})
     tidy = {c: title_trim(c) for c in ["FirstName", "LastName", "City", "State", "CustomerSegment", "Gender"]}
     tidy.update(
@@ -115,7 +109,7 @@ def clean_products(products: DataFrame, at: datetime) -> DataFrame:
     renamed ``ProductStatus`` (so it cannot clash with the order status),
     trimmed and upper-cased. ``ProductName`` is left as it is.
     """
-    kept = _passing_survivors(products, "ProductID", product_rules())
+    kept = _passing_survivors(products, "ProductID", product_rules(products.schema))
     return (
         kept.withColumns({"Category": title_trim("Category"), "Brand": title_trim("Brand")})
         .withColumnRenamed("Status", "ProductStatus")

@@ -21,7 +21,7 @@ from ..functions.dates import month_of, year_of
 from ..functions.money import MONEY, exact_sum, ratio, rounded_mean, growth
 from ..functions.text import upper_trim
 from ..operators.dedupe import keep_first_by_key
-from ..operators.filters import first_failed_rule
+from ..operators.filters import first_failed_rule, missing_any
 from ..operators.metrics import dense_rank_within, running_total, top_k
 from ..operators.quarantine import split_clean_and_quarantine
 from ..session import audit_time, job_dir
@@ -39,13 +39,10 @@ REP_TABLE = "sales_salesrep_scorecard"
 SEGMENT_TABLE = "sales_customer_segment"
 
 
-def sale_rules() -> list[tuple[str, Column]]:
+def sale_rules(schema=None) -> list[tuple[str, Column]]:
     """Why a surviving sale is removed, in the order the checks apply."""
-    missing = F.lit(False)
-    for c in REQUIRED:
-        missing = missing | F.col(c).isNull()
     return [
-        ("missing_required", missing),
+        ("missing_required", missing_any(REQUIRED, schema)),
         ("not_completed", F.col("Status").isNull() | (F.col("Status") != COMPLETED)),
     ]
 
@@ -60,7 +57,7 @@ def clean_sales(sales: DataFrame, at: datetime) -> DataFrame:
     """Silver retail sales: one completed, complete sale per SaleID."""
     tiebreak = [ROW_ID] if ROW_ID in sales.columns else []
     survivors = keep_first_by_key(sales, ["SaleID"], tiebreak=tiebreak)
-    kept = survivors.where(first_failed_rule(sale_rules()).isNull())
+    kept = survivors.where(first_failed_rule(sale_rules(sales.schema)).isNull())
     if tiebreak:
         kept = kept.drop(ROW_ID)
     return _standardise(kept, at)
@@ -298,7 +295,7 @@ def retail_medallion_run(spark: SparkSession, source_dir: str, namespace: str |
 def retail_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Input rows the cleaning removes, with the first rule that removed each."""
     raw = read_table_with_row_id(spark, source_dir, "retail_sales")
-    _, quarantined = split_clean_and_quarantine(raw, ["SaleID"], sale_rules())
+    _, quarantined = split_clean_and_quarantine(raw, ["SaleID"], sale_rules(raw.schema))
     return quarantined
 
 

@@ -185,3 +185,11 @@ def test_reports_on_small_master(spark):
 def _sf():
     import os
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_nan_amount_counts_as_missing(spark):
+    schema = ORDER_SCHEMA.replace("NetAmount decimal(18,2)", "NetAmount double")
+    rows = [(1, 1, 5, dt.date(2023, 1, 2), 1, float("nan"), "Delivered", "Ohio", "Card"),
+            (2, 1, 5, dt.date(2023, 1, 2), 1, 3.5, "Delivered", "Ohio", "Card")]
+    out = ec.clean_orders(spark.createDataFrame(rows, schema), AT)
+    assert [r.OrderID for r in out.collect()] == [2]
