@@ -38,8 +38,8 @@ def stream_orders_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     stream, raw_like, at = _orders_run(spark, source_dir, "stream_monthly", ("monthly",))
-    like = spark.read.parquet(stream.monthly).drop(ost.BATCH).limit(0)
-    return ost.latest_snapshot(spark, stream.monthly, like).select(*MONTHLY_COLUMNS)
+    like = spark.createDataFrame([], ost.MONTH_STATE_SCHEMA)
+    return ost.monthly_report(ost.latest_snapshot(spark, stream.monthly, like)).select(*MONTHLY_COLUMNS)
 
 
 def stream_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:

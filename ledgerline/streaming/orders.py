@@ -8,10 +8,13 @@ partitioned by batch id with dynamic partition overwrite, so a batch replayed
 after a restart replaces its own output and nothing is applied twice. The
 silver table is the latest logged survivor per key, cleaned.
 
-Reports are refreshed per batch for the groups the batch touched (months for
-the monthly report, states for the regional one, whose running totals span a
-state's whole history); untouched groups carry over from the previous
-snapshot. Each snapshot is again a batch-id partition.
+The monthly report is kept as exact per-month sums and counts. Each batch
+looks up the previous survivors of only the keys it changed, and applies
+signed changes: a previous valid survivor comes out and the new one goes in.
+The regional report needs exact distinct customers, which do not add up, so
+it is recomputed for the states a batch touched (running totals span a
+state's whole history) while other states carry over. Every snapshot is a
+batch-id partition, so a replayed batch replaces its own.
 """
 
 from __future__ import annotations
@@ -95,6 +98,46 @@ def survivor_view(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame
     return keep_last_by_key(log, ["OrderID"], by=[BATCH]).select(*raw_like.columns)
 
 
+def survivors_of(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, keys: DataFrame,
+                 upto: int) -> DataFrame:
+    """Survivors, as of batch ``upto``, of the OrderIDs in ``keys`` only.
+
+    The log is narrowed to those keys before the latest-batch pick, so only
+    their rows are shuffled.
+    """
+    log = _read_log(spark, stream.survivors, raw_like).where(F.col(BATCH) <= upto)
+    mine = log.join(keys.select("OrderID").where(F.col("OrderID").isNotNull()), "OrderID", "left_semi")
+    return keep_last_by_key(mine, ["OrderID"], by=[BATCH]).select(*raw_like.columns)
+
+
+MONTH_STATE_SCHEMA = "Year int, Month int, revenue decimal(38,2), orders bigint"
+
+
+def month_state_deltas(previous: DataFrame, current: DataFrame, at: datetime) -> DataFrame:
+    """Signed per-month changes: previous valid survivors out, current ones in."""
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        clean = ec.clean_orders(rows, at)
+        return clean.select(
+            year_of("OrderDate").alias("Year"), month_of("OrderDate").alias("Month"),
+            (F.col("NetAmount") * F.lit(sign)).cast("decimal(38,2)").alias("revenue"),
+            F.lit(sign).cast("bigint").alias("orders"),
+        )
+    both = signed(previous, -1).unionByName(signed(current, 1))
+    return both.groupBy("Year", "Month").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+    )
+
+
+def monthly_report(state: DataFrame) -> DataFrame:
+    """The monthly revenue report from per-month exact sums and counts."""
+    from ..functions.money import rounded_mean
+
+    return state.where(F.col("orders") > 0).select(
+        "Year", "Month", F.col("revenue").alias("TotalRevenue"), F.col("orders").alias("TotalOrders"),
+        rounded_mean("revenue", "orders").alias("AvgOrderValue"),
+    )
+
+
 def silver_orders(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, at: datetime,
                   upto: int | None = None) -> DataFrame:
     return ec.clean_orders(survivor_view(spark, stream, raw_like, upto), at)
@@ -126,11 +169,11 @@ def run_orders_stream(
     at = at or audit_time()
     raw_like = spark.createDataFrame([], orders.schema)
     survivors = keep_first_by_key(orders, ["OrderID"])
-    monthly_like = ec.monthly_revenue(ec.clean_orders(raw_like, at))
+    month_like = spark.createDataFrame([], MONTH_STATE_SCHEMA)
     regional_like = ec.regional_sales(ec.clean_orders(raw_like, at))
     _start_empty(raw_like, stream.survivors)
     if "monthly" in reports:
-        _start_empty(monthly_like, stream.monthly)
+        _start_empty(month_like, stream.monthly)
     if "regional" in reports:
         _start_empty(regional_like, stream.regional)
 
@@ -144,20 +187,18 @@ def run_orders_stream(
         _write_batch(changed, stream.survivors, batch_id)
         if not reports:
             return
-        before = survivor_view(spark, stream, raw_like, upto=batch_id - 1)
-        prev_rows = before.join(changed.select(F.col("OrderID").alias("_k")), before["OrderID"].eqNullSafe(F.col("_k")),
-                                "left_semi")
-        touched_rows = prev_rows.unionByName(changed).where(F.col("OrderDate").isNotNull())
-        clean_now = silver_orders(spark, stream, raw_like, at, upto=batch_id)
         if "monthly" in reports:
-            months = touched_rows.select(year_of("OrderDate").alias("Year"), month_of("OrderDate").alias("Month")).distinct()
-            fresh = ec.monthly_revenue(
-                master_of(clean_now).join(
-                    months, (year_of("OrderDate") == months["Year"]) & (month_of("OrderDate") == months["Month"]),
-                    "left_semi")
+            previous = survivors_of(spark, stream, raw_like, changed, upto=batch_id - 1)
+            deltas = month_state_deltas(previous, changed, at)
+            state = latest_snapshot(spark, stream.monthly, month_like, before=batch_id)
+            merged = state.unionByName(deltas).groupBy("Year", "Month").agg(
+                F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
             )
-            _refresh(spark, stream.monthly, monthly_like, batch_id, fresh, months, ["Year", "Month"])
+            _write_batch(merged.where(F.col("orders") != 0), stream.monthly, batch_id)
         if "regional" in reports:
+            previous = survivors_of(spark, stream, raw_like, changed, upto=batch_id - 1)
+            touched_rows = previous.unionByName(changed)
+            clean_now = silver_orders(spark, stream, raw_like, at, upto=batch_id)
             states = touched_rows.select("ShippingState").distinct()
             fresh = ec.regional_sales(master_of(clean_now).join(states, "ShippingState", "left_semi"))
             _refresh(spark, stream.regional, regional_like, batch_id, fresh, states, ["ShippingState"])

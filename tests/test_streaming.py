@@ -52,8 +52,8 @@ def test_orders_stream_matches_batch_across_restart(spark, sf0001, scratch):
     got = ost.silver_orders(spark, stream, spark.createDataFrame([], raw.schema), AT)
     assert rows_of(got) == rows_of(ec.clean_orders(raw, AT))
     master = ej.build_silver(ej.read_shop(spark, sf0001), AT).master
-    monthly_like = ec.monthly_revenue(like)
-    assert rows_of(ost.latest_snapshot(spark, stream.monthly, monthly_like)) == rows_of(ec.monthly_revenue(master))
+    month_state = ost.latest_snapshot(spark, stream.monthly, spark.createDataFrame([], ost.MONTH_STATE_SCHEMA))
+    assert rows_of(ost.monthly_report(month_state)) == rows_of(ec.monthly_revenue(master))
     regional_like = ec.regional_sales(like)
     assert rows_of(ost.latest_snapshot(spark, stream.regional, regional_like)) == rows_of(ec.regional_sales(master))
 
