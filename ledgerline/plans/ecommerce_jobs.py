@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import audit_time
+from ..session import audit_time, run_together
 from ..sources.sinks import partitioned_overwrite, read_back, table_overwrite, table_row_counts
 from ..sources.tables import read_table
 from . import ecommerce as ec
@@ -191,11 +191,15 @@ def run_ecommerce_pipeline(
     layers = {n: int(o.get.get("rows", 0)) for n, o in observations.items()}
 
     stored = spark.read.table(master_name)
-    written = [master_name]
-    written.append(table_overwrite(ec.monthly_revenue(stored), MONTHLY_TABLE, namespace))
-    written.append(table_overwrite(ec.segment_ranking(stored), SEGMENT_TABLE, namespace))
-    written.append(table_overwrite(ec.product_performance(stored), PRODUCT_TABLE, namespace))
-    written.append(write_regional(ec.regional_sales(stored), namespace))
+    # The four reports only read the stored master and are independent, so
+    # their jobs are submitted together and share the cluster.
+    writes = [
+        lambda: table_overwrite(ec.monthly_revenue(stored), MONTHLY_TABLE, namespace),
+        lambda: table_overwrite(ec.segment_ranking(stored), SEGMENT_TABLE, namespace),
+        lambda: table_overwrite(ec.product_performance(stored), PRODUCT_TABLE, namespace),
+        lambda: write_regional(ec.regional_sales(stored), namespace),
+    ]
+    written = [master_name, *run_together(writes)]
     _log.info("e-commerce layer row counts: %s", layers)
     return PipelineRun(table_row_counts(spark, written), layers)
 

@@ -24,7 +24,7 @@ from ..operators.dedupe import keep_first_by_key
 from ..operators.filters import first_failed_rule, missing_any
 from ..operators.metrics import dense_rank_within, running_total, top_k
 from ..operators.quarantine import split_clean_and_quarantine
-from ..session import audit_time, job_dir
+from ..session import audit_time, job_dir, run_together
 from ..sources.sinks import table_overwrite, table_row_counts
 from ..sources.tables import ROW_ID, read_table, read_table_with_row_id
 
@@ -276,12 +276,12 @@ def run_retail_pipeline(
     clean.observe(clean_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(silver_path)
     layers = {"raw": int(raw_obs.get.get("rows", 0)), "clean": int(clean_obs.get.get("rows", 0))}
     silver = spark.read.parquet(silver_path)
-    names = [
-        table_overwrite(monthly_revenue_by_region(silver), MONTHLY_TABLE, namespace),
-        table_overwrite(top_products(silver), TOP_TABLE, namespace),
-        table_overwrite(rep_scorecard(silver), REP_TABLE, namespace),
-        table_overwrite(segment_summary(silver), SEGMENT_TABLE, namespace),
-    ]
+    names = run_together([
+        lambda: table_overwrite(monthly_revenue_by_region(silver), MONTHLY_TABLE, namespace),
+        lambda: table_overwrite(top_products(silver), TOP_TABLE, namespace),
+        lambda: table_overwrite(rep_scorecard(silver), REP_TABLE, namespace),
+        lambda: table_overwrite(segment_summary(silver), SEGMENT_TABLE, namespace),
+    ])
     _log.info("retail layer row counts: %s", layers)
     return table_row_counts(spark, names), layers
 

@@ -1,4 +1,5 @@
-"""Session helpers: where jobs keep their tables and state.
+"""Session helpers: where jobs keep their tables and state, and running
+independent actions side by side.
 
 Jobs that write tables, load batches or streaming checkpoints need a folder
 that every executor can reach. That is the folder the cluster names in
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -48,3 +50,15 @@ def fresh_run_dir(spark: SparkSession, label: str) -> str:
 def audit_time() -> datetime:
     """One processing time per run, stamped on every row the run writes."""
     return datetime.now().replace(microsecond=0)
+
+
+def run_together(steps: list) -> list:
+    """Run independent Spark actions from separate threads; results in order.
+
+    Spark schedules jobs from several threads side by side, so small report
+    jobs do not leave the cluster idle waiting for each other. Any failure is
+    raised after all steps finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
