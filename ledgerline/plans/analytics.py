@@ -209,6 +209,20 @@ def category_co_purchase(master: DataFrame) -> DataFrame:
     )
 
 
+def category_return_rate(master: DataFrame) -> DataFrame:
+    """Per category of clean products: orders, returned orders (status
+    ``RETURNED`` after upper-casing, untrimmed), their share and the revenue
+    they carried."""
+    returned = F.col("Status") == F.lit("RETURNED")
+    agg = _with_product(master).groupBy("Category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(returned, 1)).alias("returned_orders"),
+        F.coalesce(F.sum(F.when(returned, F.col("NetAmount"))), F.lit(0)).cast("decimal(38,2)").alias(
+            "returned_revenue"),
+    )
+    return agg.withColumn("return_rate", ratio("returned_orders", "orders"))
+
+
 def payment_method_revenue(orders: DataFrame) -> DataFrame:
     """Orders, revenue and mean order value per payment method and year,
     spellings kept apart."""

@@ -72,6 +72,10 @@ def category_co_purchase(spark, source_dir):
     return an.category_co_purchase(_master(spark, source_dir))
 
 
+def category_return_rate(spark, source_dir):
+    return an.category_return_rate(_master(spark, source_dir))
+
+
 def payment_method_revenue(spark, source_dir):
     return an.payment_method_revenue(_clean_orders(spark, source_dir))
 
@@ -290,3 +294,14 @@ SELECT ShippingState, count(*) AS points,
        CASE WHEN count(DISTINCT t) >= 2 THEN regr_intercept(y, t) END AS intercept
 FROM p GROUP BY ShippingState
 """
+
+CATEGORY_RETURN_RATE_SQL = f"""
+WITH {SILVER_SQL},
+g AS (SELECT Category, count(*) AS orders, count(CASE WHEN Status = 'RETURNED' THEN 1 END) AS returned_orders,
+             CAST(coalesce(sum(CASE WHEN Status = 'RETURNED' THEN NetAmount END), 0) AS DECIMAL(38,2))
+               AS returned_revenue
+      FROM master WHERE has_product GROUP BY Category)
+SELECT Category, orders, returned_orders, returned_revenue,
+       {_ratio_sql('returned_orders', 'orders')} AS return_rate
+FROM g
+"""

@@ -31,6 +31,7 @@ CASES = [
     (aj.payment_method_revenue, aj.PAYMENT_METHOD_REVENUE_SQL),
     (aj.state_revenue_rollup, aj.STATE_REVENUE_ROLLUP_SQL),
     (aj.rfm_customer_scores, aj.RFM_CUSTOMER_SCORES_SQL),
+    (aj.category_return_rate, aj.CATEGORY_RETURN_RATE_SQL),
 ]
 
 
