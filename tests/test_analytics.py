@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import math
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import count_strictly_below
 from ledgerline.plans import analytics_jobs as aj
 
-from .oracle import assert_same, duck, rows_of
+from .oracle import assert_same, duck
 from ledgerline.plans.ecommerce_jobs import SILVER_SQL
 
 CASES = [
