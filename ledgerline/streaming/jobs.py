@@ -18,15 +18,10 @@ from . import feed
 from . import orders as ost
 
 
-def _orders_run(spark: SparkSession, source_dir: str, label: str, reports: tuple[str, ...], with_dims: bool = False):
+def _orders_run(spark: SparkSession, source_dir: str, label: str, reports: tuple[str, ...]):
     stream = ost.OrdersStream(fresh_run_dir(spark, label))
     at = audit_time()
-    kwargs = {}
-    if with_dims:
-        kwargs = {"customers": read_table(spark, source_dir, "shop_customers"),
-                  "products": read_table(spark, source_dir, "shop_products")}
-    ost.run_orders_stream(spark, feed.stream_table(spark, source_dir, "shop_orders"), stream, reports=reports, at=at,
-                          **kwargs)
+    ost.run_orders_stream(spark, feed.stream_table(spark, source_dir, "shop_orders"), stream, reports=reports, at=at)
     raw_like = spark.createDataFrame([], read_table(spark, source_dir, "shop_orders").schema)
     return stream, raw_like, at
 
@@ -43,7 +38,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    stream, raw_like, at = _orders_run(spark, source_dir, "stream_regional", ("regional",), with_dims=True)
+    stream, raw_like, at = _orders_run(spark, source_dir, "stream_regional", ("regional",))
     like = spark.read.parquet(stream.regional).drop(ost.BATCH).limit(0)
     return ost.latest_snapshot(spark, stream.regional, like).select(*REGION_COLUMNS)
 

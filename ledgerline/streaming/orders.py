@@ -11,10 +11,12 @@ silver table is the latest logged survivor per key, cleaned.
 The monthly report is kept as exact per-month sums and counts. Each batch
 looks up the previous survivors of only the keys it changed, and applies
 signed changes: a previous valid survivor comes out and the new one goes in.
-The regional report needs exact distinct customers, which do not add up, so
-it is recomputed for the states a batch touched (running totals span a
-state's whole history) while other states carry over. Every snapshot is a
-batch-id partition, so a replayed batch replaces its own.
+The regional report keeps per (state, month) sums and counts the same way,
+plus a batch-keyed log of signed per-customer order counts: distinct
+customers are recounted only for the groups a batch touched, from those
+groups' history, and running totals are recomputed over the small group
+table. Every snapshot and log entry is a batch-id partition, so a replayed
+batch replaces its own.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_of, year_of
 from ..functions.money import rounded_mean
 from ..operators.dedupe import keep_first_by_key, keep_last_by_key
+from ..operators.filters import known_only
+from ..operators.metrics import running_total
 from ..plans import ecommerce as ec
 from ..session import audit_time
 
@@ -60,6 +64,14 @@ class OrdersStream:
     def regional(self) -> str:
         return self.path("regional_sales")
 
+    @property
+    def regional_groups(self) -> str:
+        return self.path("regional_groups")
+
+    @property
+    def regional_customers(self) -> str:
+        return self.path("regional_customers")
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -137,31 +149,52 @@ def monthly_report(state: DataFrame) -> DataFrame:
     )
 
 
+GROUP_STATE_SCHEMA = "ShippingState string, Year int, Month int, revenue decimal(38,2), orders bigint"
+CUSTOMER_COUNT_SCHEMA = "ShippingState string, Year int, Month int, CustomerID bigint, n bigint"
+_GROUP = ["ShippingState", "Year", "Month"]
+
+
+def regional_deltas(previous: DataFrame, current: DataFrame, at: datetime) -> DataFrame:
+    """Signed order rows of the regional report: previous valid survivors out,
+    current ones in (NULL and ``Unknown`` states excluded)."""
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        clean = known_only(ec.clean_orders(rows, at), "ShippingState", ec.UNKNOWN)
+        return clean.select(
+            "ShippingState", year_of("OrderDate").alias("Year"), month_of("OrderDate").alias("Month"),
+            "CustomerID", (F.col("NetAmount") * F.lit(sign)).cast("decimal(38,2)").alias("revenue"),
+            F.lit(sign).cast("bigint").alias("orders"),
+        )
+    return signed(previous, -1).unionByName(signed(current, 1))
+
+
+def regional_report(groups: DataFrame, customers: DataFrame) -> DataFrame:
+    """The regional report from per-group sums and distinct-customer counts."""
+    joined = groups.where(F.col("orders") > 0).join(customers, _GROUP, "left")
+    report = joined.select(
+        *_GROUP, F.coalesce("TotalCustomers", F.lit(0)).cast("bigint").alias("TotalCustomers"),
+        F.col("orders").alias("TotalOrders"), F.col("revenue").alias("TotalRevenue"),
+        rounded_mean("revenue", "orders").alias("AvgOrderValue"),
+    )
+    return running_total(report, ["ShippingState"], ["Year", "Month"], "TotalRevenue", "revenuebyState")
+
+
 def silver_orders(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, at: datetime,
                   upto: int | None = None) -> DataFrame:
     return ec.clean_orders(survivor_view(spark, stream, raw_like, upto), at)
 
 
-def _refresh(spark, path, like, batch_id, recomputed: DataFrame, touched: DataFrame, keys: list[str]) -> None:
-    previous = latest_snapshot(spark, path, like, before=batch_id)
-    kept = previous.join(touched, on=[previous[k].eqNullSafe(touched[k]) for k in keys], how="left_anti")
-    _write_batch(kept.unionByName(recomputed), path, batch_id)
-
-
 def run_orders_stream(
     spark: SparkSession,
     orders: DataFrame,
     stream: OrdersStream,
-    customers: DataFrame | None = None,
-    products: DataFrame | None = None,
     reports: tuple[str, ...] = (),
     at: datetime | None = None,
     available_now: bool = True,
 ):
     """Start (or resume) the stream over ``orders``, a streaming DataFrame.
 
-    ``reports`` may name ``monthly`` and ``regional``; the regional report
-    joins the clean customers and products as they stand. With
+    ``reports`` may name ``monthly`` and ``regional`` (both read only order
+    columns, so no customer or product join is needed). With
     ``available_now`` the call processes everything available and returns;
     otherwise it returns the running query.
     """
@@ -170,16 +203,15 @@ def run_orders_stream(
     survivors = keep_first_by_key(orders, ["OrderID"])
     month_like = spark.createDataFrame([], MONTH_STATE_SCHEMA)
     regional_like = ec.regional_sales(ec.clean_orders(raw_like, at))
+    group_like = spark.createDataFrame([], GROUP_STATE_SCHEMA)
+    customer_like = spark.createDataFrame([], CUSTOMER_COUNT_SCHEMA)
     _start_empty(raw_like, stream.survivors)
     if "monthly" in reports:
         _start_empty(month_like, stream.monthly)
     if "regional" in reports:
         _start_empty(regional_like, stream.regional)
-
-    def master_of(clean: DataFrame) -> DataFrame:
-        if customers is None or products is None:
-            return clean
-        return ec.sales_master(clean, ec.clean_customers(customers, at), ec.clean_products(products, at))
+        _start_empty(group_like, stream.regional_groups)
+        _start_empty(customer_like, stream.regional_customers)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*raw_like.columns)
@@ -196,11 +228,31 @@ def run_orders_stream(
             _write_batch(merged.where(F.col("orders") != 0), stream.monthly, batch_id)
         if "regional" in reports:
             previous = survivors_of(spark, stream, raw_like, changed, upto=batch_id - 1)
-            touched_rows = previous.unionByName(changed)
-            clean_now = silver_orders(spark, stream, raw_like, at, upto=batch_id)
-            states = touched_rows.select("ShippingState").distinct()
-            fresh = ec.regional_sales(master_of(clean_now).join(states, "ShippingState", "left_semi"))
-            _refresh(spark, stream.regional, regional_like, batch_id, fresh, states, ["ShippingState"])
+            deltas = regional_deltas(previous, changed, at)
+            per_customer = deltas.groupBy(*_GROUP, "CustomerID").agg(F.sum("orders").cast("bigint").alias("n"))
+            _write_batch(per_customer.where(F.col("n") != 0), stream.regional_customers, batch_id)
+            group_delta = deltas.groupBy(*_GROUP).agg(
+                F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+            )
+            groups = latest_snapshot(spark, stream.regional_groups, group_like, before=batch_id).unionByName(
+                group_delta).groupBy(*_GROUP).agg(
+                F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders"))
+            _write_batch(groups.where(F.col("orders") != 0), stream.regional_groups, batch_id)
+            # Distinct customers change only in touched groups; count them from
+            # those groups' customer history alone.
+            touched = group_delta.select(*_GROUP).distinct()
+            history = _read_log(spark, stream.regional_customers, customer_like).where(F.col(BATCH) <= batch_id)
+            recounted = (
+                history.join(touched, _GROUP, "left_semi").groupBy(*_GROUP, "CustomerID")
+                .agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+                .groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("TotalCustomers"))
+            )
+            before = latest_snapshot(spark, stream.regional, regional_like, before=batch_id).select(
+                *_GROUP, "TotalCustomers")
+            customers = before.join(touched, _GROUP, "left_anti").unionByName(recounted)
+            current_groups = latest_snapshot(spark, stream.regional_groups, group_like)
+            report = regional_report(current_groups, customers)
+            _write_batch(report, stream.regional, batch_id)
 
     writer = (
         survivors.writeStream.outputMode("update")

@@ -41,13 +41,10 @@ def test_orders_stream_matches_batch_across_restart(spark, sf0001, scratch):
     files = _split(spark, raw, src, 4)
     landing = os.path.join(scratch, "orders_landing")
     stream = ost.OrdersStream(os.path.join(scratch, "orders_stream"))
-    customers = spark.read.parquet(os.path.join(sf0001, "shop_customers.parquet"))
-    products = spark.read.parquet(os.path.join(sf0001, "shop_products.parquet"))
     for upto in (2, 4):  # stop after half the files, then restart on the rest
         _landing(spark, src, files, landing, upto)
         source = feed.stream_files(spark, landing, schemas.SHOP_ORDERS, max_files_per_trigger=1)
-        ost.run_orders_stream(spark, source, stream, customers=customers, products=products,
-                              reports=("monthly", "regional"), at=AT)
+        ost.run_orders_stream(spark, source, stream, reports=("monthly", "regional"), at=AT)
     like = ec.clean_orders(spark.createDataFrame([], raw.schema), AT)
     got = ost.silver_orders(spark, stream, spark.createDataFrame([], raw.schema), AT)
     assert rows_of(got) == rows_of(ec.clean_orders(raw, AT))
