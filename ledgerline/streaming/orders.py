@@ -22,6 +22,7 @@ batch replaces its own.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -72,6 +73,10 @@ class OrdersStream:
     def regional_customers(self) -> str:
         return self.path("regional_customers")
 
+    @property
+    def compactions(self) -> str:
+        return self.path("compactions")
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -103,14 +108,80 @@ def latest_snapshot(spark: SparkSession, path: str, like: DataFrame, before: int
     return snaps.where(F.col(BATCH) == last).drop(BATCH)
 
 
+COMPACTION_SCHEMA = "upto bigint, survivors string, customers string"
+
+
+def last_compaction(spark: SparkSession, stream: OrdersStream, before: int | None = None):
+    """The newest compaction (``upto`` batch and base folders), or None.
+
+    ``before`` limits it to compactions of batches before that id, so a
+    replayed batch reads the same inputs as its first attempt.
+    """
+    log = spark.read.schema(COMPACTION_SCHEMA).parquet(stream.compactions)
+    if before is not None:
+        log = log.where(F.col("upto") < before)
+    return log.orderBy(F.col("upto").desc()).first()
+
+
+def _log_with_base(spark, path: str, base: str | None, upto_base: int | None, like: DataFrame) -> DataFrame:
+    log = _read_log(spark, path, like)
+    if base is None:
+        return log
+    # Partitions up to the compacted batch are pruned; the base stands in for them.
+    stored = spark.read.schema(like.limit(0).withColumn(BATCH, F.lit(None).cast("bigint")).schema).parquet(base)
+    return stored.unionByName(log.where(F.col(BATCH) > upto_base))
+
+
+def survivor_log(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, before: int | None = None):
+    last = last_compaction(spark, stream, before)
+    if last is None:
+        return _read_log(spark, stream.survivors, raw_like)
+    return _log_with_base(spark, stream.survivors, last["survivors"], last["upto"], raw_like)
+
+
 def survivor_view(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, upto: int | None = None) -> DataFrame:
     """Current survivor per OrderID in raw form (before validity rules)."""
-    log = _read_log(spark, stream.survivors, raw_like)
+    log = survivor_log(spark, stream, raw_like, None if upto is None else upto + 1)
     if upto is not None:
         log = log.where(F.col(BATCH) <= upto)
     return keep_last_by_key(log, ["OrderID"], by=[BATCH]).select(*raw_like.columns)
 
 
+def compact(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, upto: int,
+            with_customers: bool = False) -> None:
+    """Store the survivors (and per-customer counts) as of batch ``upto`` as a base.
+
+    Each compaction writes new folders and is recorded last, in an
+    append-only table; nothing earlier is removed. Later reads take the
+    newest base plus only the log partitions after it.
+    """
+    tag = f"upto-{upto}-{uuid.uuid4().hex[:8]}"
+    survivors_base = stream.path(os.path.join("bases", tag, "survivors"))
+    survivor_view(spark, stream, raw_like, upto).withColumn(BATCH, F.lit(upto).cast("bigint")).write.parquet(
+        survivors_base)
+    customers_base = ""
+    if with_customers:
+        customers_base = stream.path(os.path.join("bases", tag, "customers"))
+        history = customer_log(spark, stream, upto + 1).where(F.col(BATCH) <= upto)
+        (
+            history.groupBy(*_GROUP, "CustomerID").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
+            .withColumn(BATCH, F.lit(upto).cast("bigint")).write.parquet(customers_base)
+        )
+    record = spark.range(1).select(
+        F.lit(upto).cast("bigint").alias("upto"), F.lit(survivors_base).alias("survivors"),
+        F.lit(customers_base).alias("customers"),
+    )
+    record.write.mode("append").parquet(stream.compactions)
+
+
+def customer_log(spark: SparkSession, stream: OrdersStream, before: int | None = None) -> DataFrame:
+    like = spark.createDataFrame([], CUSTOMER_COUNT_SCHEMA)
+    last = last_compaction(spark, stream, before)
+    if last is None or not last["customers"]:
+        return _read_log(spark, stream.regional_customers, like)
+    return _log_with_base(spark, stream.regional_customers, last["customers"], last["upto"], like)
+
+
 def survivors_of(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame, keys: DataFrame,
                  upto: int) -> DataFrame:
     """Survivors, as of batch ``upto``, of the OrderIDs in ``keys`` only.
@@ -118,7 +189,7 @@ def survivors_of(spark: SparkSession, stream: OrdersStream, raw_like: DataFrame,
     The log is narrowed to those keys before the latest-batch pick, so only
     their rows are shuffled.
     """
-    log = _read_log(spark, stream.survivors, raw_like).where(F.col(BATCH) <= upto)
+    log = survivor_log(spark, stream, raw_like, upto + 1).where(F.col(BATCH) <= upto)
     mine = log.join(keys.select("OrderID").where(F.col("OrderID").isNotNull()), "OrderID", "left_semi")
     return keep_last_by_key(mine, ["OrderID"], by=[BATCH]).select(*raw_like.columns)
 
@@ -190,13 +261,16 @@ def run_orders_stream(
     reports: tuple[str, ...] = (),
     at: datetime | None = None,
     available_now: bool = True,
+    compact_every: int | None = None,
 ):
     """Start (or resume) the stream over ``orders``, a streaming DataFrame.
 
     ``reports`` may name ``monthly`` and ``regional`` (both read only order
     columns, so no customer or product join is needed). With
     ``available_now`` the call processes everything available and returns;
-    otherwise it returns the running query.
+    otherwise it returns the running query. With ``compact_every`` the
+    survivor and customer-count logs are compacted after every that many
+    batches, so later batches scan only a base and recent partitions.
     """
     at = at or audit_time()
     raw_like = spark.createDataFrame([], orders.schema)
@@ -206,6 +280,7 @@ def run_orders_stream(
     group_like = spark.createDataFrame([], GROUP_STATE_SCHEMA)
     customer_like = spark.createDataFrame([], CUSTOMER_COUNT_SCHEMA)
     _start_empty(raw_like, stream.survivors)
+    spark.createDataFrame([], COMPACTION_SCHEMA).write.mode("ignore").parquet(stream.compactions)
     if "monthly" in reports:
         _start_empty(month_like, stream.monthly)
     if "regional" in reports:
@@ -216,8 +291,6 @@ def run_orders_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*raw_like.columns)
         _write_batch(changed, stream.survivors, batch_id)
-        if not reports:
-            return
         if "monthly" in reports:
             previous = survivors_of(spark, stream, raw_like, changed, upto=batch_id - 1)
             deltas = month_state_deltas(previous, changed, at)
@@ -241,7 +314,7 @@ def run_orders_stream(
             # Distinct customers change only in touched groups; count them from
             # those groups' customer history alone.
             touched = group_delta.select(*_GROUP).distinct()
-            history = _read_log(spark, stream.regional_customers, customer_like).where(F.col(BATCH) <= batch_id)
+            history = customer_log(spark, stream, batch_id).where(F.col(BATCH) <= batch_id)
             recounted = (
                 history.join(touched, _GROUP, "left_semi").groupBy(*_GROUP, "CustomerID")
                 .agg(F.sum("n").alias("n")).where(F.col("n") > 0)
@@ -253,6 +326,8 @@ def run_orders_stream(
             current_groups = latest_snapshot(spark, stream.regional_groups, group_like)
             report = regional_report(current_groups, customers)
             _write_batch(report, stream.regional, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, stream, raw_like, batch_id, with_customers="regional" in reports)
 
     writer = (
         survivors.writeStream.outputMode("update")

@@ -104,3 +104,20 @@ def test_hourly_totals_equal_brute_force_for_closed_hours(spark, sf0001):
     HAVING date_trunc('hour', UpdatedAt) + INTERVAL 1 HOUR <= w.mark
     """
     assert_same(out, sf0001, sql)
+
+
+def test_compaction_keeps_results(spark, sf0001, scratch):
+    raw = spark.read.parquet(os.path.join(sf0001, "shop_orders.parquet"))
+    src = os.path.join(scratch, "orders_split_compact")
+    _split(spark, raw, src, 5)
+    stream = ost.OrdersStream(os.path.join(scratch, "orders_stream_compact"))
+    source = feed.stream_files(spark, src, schemas.SHOP_ORDERS, max_files_per_trigger=1)
+    ost.run_orders_stream(spark, source, stream, reports=("monthly", "regional"), at=AT, compact_every=2)
+    assert ost.last_compaction(spark, stream) is not None
+    like = spark.createDataFrame([], raw.schema)
+    assert rows_of(ost.silver_orders(spark, stream, like, AT)) == rows_of(ec.clean_orders(raw, AT))
+    master = ej.build_silver(ej.read_shop(spark, sf0001), AT).master
+    month_state = ost.latest_snapshot(spark, stream.monthly, spark.createDataFrame([], ost.MONTH_STATE_SCHEMA))
+    assert rows_of(ost.monthly_report(month_state)) == rows_of(ec.monthly_revenue(master))
+    regional_like = ec.regional_sales(ec.clean_orders(like, AT))
+    assert rows_of(ost.latest_snapshot(spark, stream.regional, regional_like)) == rows_of(ec.regional_sales(master))
