@@ -120,17 +120,23 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text before and after each listed anchor of a document."""
+    """The text before and after each listed anchor of a document, and the settled run that it lies in."""
     for batch in batches:
-        for text, document, listed in zip(*batch.columns):
+        for text, document, listed, settled in zip(*batch.columns):
             data, rows = text.as_py().encode(), listed.as_py()
+            _, runs = remove_spans(b"", [(s["start"], s["end"]) for s in settled.as_py() or ()])
             for row in rows:
-                start, end = around(data, row["place"])
-                row |= {"document": document.as_py(), "before": data[start : row["place"]], "after": data[row["place"] : end]}
+                place = row["place"]
+                start, end = around(data, place)
+                row |= {"document": document.as_py(), "before": data[start:place], "after": data[place:end]}
+                row["run_start"], row["run_end"] = next(((a, b) for a, b in runs if a <= place < b), (place, place))
             yield pa.RecordBatch.from_pylist(rows, _CONTEXTS)
 
 
-_CONTEXTS = pa.schema([("anchor", pa.int64()), ("document", pa.int64()), ("place", pa.int64()), ("alone", pa.bool_()), ("before", pa.binary()), ("after", pa.binary())])
+_CONTEXTS = pa.schema(
+    [(name, pa.int64()) for name in ("anchor", "document", "place", "run_start", "run_end")]
+    + [("alone", pa.bool_()), ("before", pa.binary()), ("after", pa.binary())]
+)
 
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,16 +160,18 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _all_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash, document and place of every 200-byte string around an anchor."""
+    """Hash, document and place of every 200-byte string around an anchor, and whether it is not yet known to be repeated."""
     for batch in batches:
-        keys, documents, starts = [], [], []
+        keys, documents, starts, open_ = [], [], [], []
         for row in batch.to_pylist():
             text, first = row["before"] + row["after"], row["place"] - len(row["before"])
             found = [hash(text[i : i + LENGTH]) for i in range(len(text) - LENGTH + 1)]
             keys += found
             documents += [row["document"]] * len(found)
             starts += range(first, first + len(found))
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (keys, documents, starts)], names=["string", "document", "start"])
+            open_ += [not row["run_start"] <= i <= row["run_end"] - LENGTH for i in range(first, first + len(found))]
+        columns = [*(pa.array(c, pa.int64()) for c in (keys, documents, starts)), pa.array(open_, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, names=["string", "document", "start", "open"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,16 +206,18 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     different = marked.where("contexts > 1 AND number = 1")
     wanted = different.groupBy("document").agg(F.collect_list(F.struct("anchor", "place", (F.col("copies") == 1).alias("alone"))).alias("listed"))
-    sources = texts.join(wanted, "document").select("text", "document", "listed")
-    contexts = stored(sources.mapInArrow(_cut_contexts, "anchor long, document long, place long, alone boolean, before binary, after binary"), "contexts")
+    runs = settled.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("settled"))
+    sources = texts.join(wanted.join(runs, "document", "left"), "document").select("text", "document", "listed", "settled")
+    kinds = "anchor long, document long, place long, run_start long, run_end long, alone boolean, before binary, after binary"
+    contexts = stored(sources.mapInArrow(_cut_contexts, kinds), "contexts")
     large = different.where(f"contexts > {SORTED_TOGETHER}").select("anchor").distinct()
 
     ordered = contexts.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     at_ends = ordered.mapInArrow(_sort_contexts, "document long, start long, end long")
-    strings = contexts.join(large, "anchor", "left_semi").mapInArrow(_all_strings, "string long, document long, start long")
+    strings = contexts.join(large, "anchor", "left_semi").mapInArrow(_all_strings, "string long, document long, start long, open boolean")
     places = strings.distinct()
     repeated = places.groupBy("string").count().where("count > 1").select("string")
-    in_large = places.join(repeated, "string").groupBy("document", "start").count().select("document", "start", (F.col("start") + LENGTH).alias("end"))
+    in_large = places.where("open").join(repeated, "string").groupBy("document", "start").count().select("document", "start", (F.col("start") + LENGTH).alias("end"))
 
     spans = settled.union(at_ends).union(in_large).groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     run = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
