@@ -35,3 +35,11 @@ def month_of(c: Column | str) -> Column:
 def month_index(year: Column | str, month: Column | str) -> Column:
     """Months since year 0, so whole-month differences are plain subtraction."""
     return _col(year) * F.lit(12) + _col(month) - F.lit(1)
+
+
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from one time without time zone to another, whatever the session's time zone."""
+    lag = F.col(end) - F.col(start)
+    part = lambda name: F.extract(F.lit(name), lag).cast("decimal(20,6)")
+    seconds = part("DAY") * F.lit(86_400) + part("HOUR") * F.lit(3_600) + part("MINUTE") * F.lit(60) + part("SECOND")
+    return (seconds * F.lit(1_000_000)).cast("bigint")

@@ -1,30 +1,19 @@
 """Left enrichment of a fact table with dimension attributes.
 
 Each dimension is unique on its key, so every fact row is kept exactly once.
-A dimension is broadcast only when its row count has been checked against a
-bound; otherwise Spark plans a shuffle join and adaptive execution may still
-switch to a broadcast, or split a skewed key, from runtime sizes.
+Spark plans each join from the sizes it sees, and adaptive execution
+may switch to a broadcast or split a skewed key at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class ColumnClashError(ValueError):
     """Two inputs of a join carry the same non-key column name."""
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Stops reading after ``max_rows + 1`` rows, so the check stays cheap even
-    when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def column_clashes(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> list[str]:
     """Non-key column names that would appear twice after the joins."""
     seen = {c.lower() for c in fact.columns}
@@ -39,26 +28,19 @@ def column_clashes(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> list[s
     return clashes
 
 
-def left_enrich(
-    fact: DataFrame,
-    dims: list[tuple[DataFrame, str]],
-    broadcastable: set[int] | None = None,
-) -> DataFrame:
+def left_enrich(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join ``fact`` to each ``(dim, key)`` in turn.
 
     After each join the key moves to the front, followed by the earlier
     columns and then the dimension's other columns, so the last join's key
-    comes first. ``broadcastable`` holds the positions of dimensions whose
-    size the caller has bounded. Raises :class:`ColumnClashError` naming every
-    clashing column before any plan is built.
+    comes first. Raises :class:`ColumnClashError` naming every clashing column
+    before any plan is built.
     """
     clashes = column_clashes(fact, dims)
     if clashes:
         raise ColumnClashError(f"columns present in more than one input: {', '.join(clashes)}")
-    broadcastable = broadcastable or set()
     out = fact
-    for i, (dim, key) in enumerate(dims):
-        right = F.broadcast(dim) if i in broadcastable else dim
+    for dim, key in dims:
         cols = [key] + [c for c in out.columns if c != key] + [c for c in dim.columns if c != key]
-        out = out.join(right, on=[key], how="left").select(*cols)
+        out = out.join(dim, on=[key], how="left").select(*cols)
     return out

@@ -21,7 +21,7 @@ def _splits(values: DataFrame, col: str, ranges: int) -> list[float]:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = values.approxQuantile(col, probs, 0.001) if ranges > 1 else []
     inner = sorted(set(c for c in cuts if c is not None))
-    return [float("-inf"), *inner, float("inf")]
+    return [float("-inf"), *(inner or [0.0]), float("inf")]
 
 
 def count_strictly_below(

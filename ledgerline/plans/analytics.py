@@ -294,9 +294,13 @@ def approx_order_value_quantiles(master: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def heavy_products(orders: DataFrame, total: int, min_share: float = 0.01) -> DataFrame:
-    """Products with at least ``min_share`` of ``total`` order rows, counted exactly."""
-    counts = orders.groupBy("ProductID").agg(F.count(F.lit(1)).alias("approx_orders"))
+def orders_per_product(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("ProductID").agg(F.count(F.lit(1)).alias("approx_orders"))
+
+
+def heavy_products(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products with at least ``min_share`` of all order rows, from the rows per product."""
+    total = counts.agg(F.sum("approx_orders")).first()[0] or 0
     return counts.where(F.col("approx_orders") >= F.lit(min_share * total)).withColumn(
         "share_estimate", F.col("approx_orders").cast("double") / F.lit(float(total))
     )

@@ -99,17 +99,10 @@ def approx_order_value_quantiles(spark, source_dir):
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with at least 1% of clean orders.
 
-    The clean orders are written once (checkpoint) while their count is taken
-    as a metric of that same pass, then grouped from the stored copy.
+    Orders are counted per product in one pass; the total is the sum of those counts.
     """
-    from pyspark.sql import Observation
-
     ensure_checkpoint_dir(spark)
-    seen = Observation("clean_orders")
-    orders = _clean_orders(spark, source_dir).select("ProductID")
-    stored = orders.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint()
-    total = int(seen.get.get("rows", 0))
-    return an.heavy_products(stored, total)
+    return an.heavy_products(an.orders_per_product(_clean_orders(spark, source_dir)).checkpoint())
 
 
 def rfm_customer_scores(spark, source_dir):

@@ -19,17 +19,13 @@ from pyspark.sql.types import StructType
 from ..functions.dates import month_of, parse_iso_date, year_of
 from ..functions.text import title_trim, trim_spaces, upper_trim
 from ..operators.dedupe import keep_first_by_key
-from ..operators.enrich import has_at_most, left_enrich
+from ..operators.enrich import left_enrich
 from ..operators.filters import first_failed_rule, known_only, missing_any
 from ..operators.metrics import dense_rank_global, dense_rank_within, order_metrics, running_total
 from ..sources.tables import ROW_ID
 
 UNKNOWN = "Unknown"
 
-# A product catalogue up to this many rows (tens of megabytes) is broadcast to
-# the order join; a larger one goes through a shuffle join.
-PRODUCT_BROADCAST_MAX_ROWS = 100_000
-
 ORDER_REQUIRED = ["OrderID", "CustomerID", "ProductID", "NetAmount", "OrderDate"]
 CUSTOMER_REQUIRED = ["CustomerID", "FirstName", "LastName"]
 PRODUCT_REQUIRED = ["ProductID", "ProductName", "Category"]
@@ -118,30 +114,17 @@ def clean_products(products: DataFrame, at: datetime) -> DataFrame:
     )
 
 
-def sales_master(
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    products_bounded: bool = False,
-) -> DataFrame:
+def sales_master(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean order with its clean customer's and clean product's attributes.
 
     Left joins keep orders whose customer or product is missing (those
-    attributes are NULL), so the row count equals the clean orders'. Pass
-    ``products_bounded=True`` only after checking the catalogue's size; it is
-    then broadcast. Customers grow with the business and are never forced to
-    broadcast. Raises on clashing column names.
+    attributes are NULL), so the row count equals the clean orders'. Spark picks
+    each join by the sizes it sees. The customers get an exchange of their own:
+    behind it adaptive execution can split the orders of one very large
+    account, which it could not next to the customers' deduplication. Raises on
+    clashing column names.
     """
-    return left_enrich(
-        orders,
-        [(customers, "CustomerID"), (products, "ProductID")],
-        broadcastable={1} if products_bounded else set(),
-    )
-
-
-def products_fit_broadcast(raw_products: DataFrame, max_rows: int = PRODUCT_BROADCAST_MAX_ROWS) -> bool:
-    """Whether the raw catalogue (an upper bound of the clean one) may be broadcast."""
-    return has_at_most(raw_products.select("ProductID"), max_rows)
+    return left_enrich(orders, [(customers.repartition("CustomerID"), "CustomerID"), (products, "ProductID")])
 
 
 def _year_month(c: str = "OrderDate") -> list[Column]:

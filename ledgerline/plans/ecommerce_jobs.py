@@ -69,8 +69,7 @@ def build_silver(raw: ShopInputs, at: datetime) -> Silver:
     orders = ec.clean_orders(raw.orders, at)
     customers = ec.clean_customers(raw.customers, at)
     products = ec.clean_products(raw.products, at)
-    bounded = ec.products_fit_broadcast(raw.products)
-    master = ec.sales_master(orders, customers, products, products_bounded=bounded)
+    master = ec.sales_master(orders, customers, products)
     return Silver(orders, customers, products, master)
 
 
@@ -184,8 +183,7 @@ def run_ecommerce_pipeline(
     orders = counted(ec.clean_orders(observed.orders, at), "clean_orders")
     customers = counted(ec.clean_customers(observed.customers, at), "clean_customers")
     products = counted(ec.clean_products(observed.products, at), "clean_products")
-    bounded = ec.products_fit_broadcast(raw.products)
-    master = counted(ec.sales_master(orders, customers, products, products_bounded=bounded), "master")
+    master = counted(ec.sales_master(orders, customers, products), "master")
 
     master_name = table_overwrite(master, MASTER_TABLE, namespace)
     layers = {n: int(o.get.get("rows", 0)) for n, o in observations.items()}

@@ -32,6 +32,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import micros_between
 from ..operators.dedupe import keep_last_by_key
 from ..operators.filters import keep_interval
 
@@ -366,7 +367,7 @@ def reconcile(destination: DataFrame, source: DataFrame, since: datetime) -> Dat
 def commit_lag_profile(versions: DataFrame) -> DataFrame:
     """Per day of change time: versions, those visible over a day late, and the largest lag."""
     v = distinct_versions(versions).where(F.col("UpdatedAt").isNotNull())
-    lag = F.timestamp_diff("MICROSECOND", F.col("UpdatedAt"), F.col("CommittedAt"))
+    lag = micros_between("UpdatedAt", "CommittedAt")
     return (
         v.withColumn("_lag", lag)
         .groupBy(F.to_date("UpdatedAt").alias("day"))

@@ -1,11 +1,12 @@
 """Table sinks: replaced catalog tables, partitioned layouts and JDBC.
 
-Tables are stored at an explicit location so that a rerun in a new session
-replaces the earlier files instead of failing on a non-empty folder.
+Every version of a table has a folder of its own below an explicit location.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +37,24 @@ def table_overwrite(
     """Replace table ``namespace.name`` with ``df`` (never appends).
 
     With ``partition_by`` the table is laid out by those column values, and the
-    whole table is still replaced (static overwrite), so partitions that no
-    longer occur disappear. Returns the qualified table name.
+    whole table is still replaced, so partitions that no longer occur disappear.
+    Returns the qualified table name.
+
+    The new rows are written to a folder of their own, as a table beside the old
+    one, which takes the name when it is complete. A failed rewrite leaves the old
+    table as it was. Folders of earlier versions are not deleted.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    full = qualified(namespace, name)
-    path = location or table_location(spark, namespace, name)
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
+    full, coming = qualified(namespace, name), qualified(namespace, f"{name}__coming")
+    path = f"{location or table_location(spark, namespace, name)}/{uuid4().hex}"
+    writer = df.write.format(fmt).option("path", path)
     if partition_by:
-        # Static overwrite replaces every partition of the table.
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    if spark.catalog.tableExists(full):
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-    writer.saveAsTable(full)
+        writer = writer.partitionBy(*partition_by)
+    spark.sql(f"DROP TABLE IF EXISTS {coming}")  # left by a run that failed; its files stay
+    writer.saveAsTable(coming)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {coming} RENAME TO {full}")
     return full
 
 

@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import micros_between
 from ..operators.dedupe import keep_last_by_key
 from ..sources import schemas
 
@@ -95,7 +96,7 @@ def dedupe_feed(versions: DataFrame, root: str, available_now: bool = True):
 
 def late_change_alerts(versions: DataFrame, root: str, available_now: bool = True):
     """Alert once per version visible more than a day after its change time."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("UpdatedAt"), F.col("CommittedAt"))
+    lag = micros_between("UpdatedAt", "CommittedAt")
     alerts = (
         versions.dropDuplicates(["ChangeID"])
         .where(F.col("UpdatedAt").isNotNull())

@@ -40,7 +40,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     stream, raw_like, at = _orders_run(spark, source_dir, "stream_regional", ("regional",))
     like = spark.read.parquet(stream.regional).drop(ost.BATCH).limit(0)
-    return ost.latest_snapshot(spark, stream.regional, like).select(*REGION_COLUMNS)
+    return ost.regional_snapshot(spark, stream, like).select(*REGION_COLUMNS)
 
 
 def _versions_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,6 +108,19 @@ def latest_snapshot(spark: SparkSession, path: str, like: DataFrame, before: int
     return snaps.where(F.col(BATCH) == last).drop(BATCH)
 
 
+def regional_snapshot(spark: SparkSession, stream: OrdersStream, like: DataFrame, before: int | None = None) -> DataFrame:
+    """The regional report as of the newest batch, optionally the newest before a batch id.
+
+    The batch is found from the group sums, which always have rows: the report
+    itself has none when a batch took away the last valid order.
+    """
+    groups = _read_log(spark, stream.regional_groups, spark.createDataFrame([], GROUP_STATE_SCHEMA))
+    if before is not None:
+        groups = groups.where(F.col(BATCH) < before)
+    last = groups.agg(F.max(BATCH)).first()[0]
+    return _read_log(spark, stream.regional, like).where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+
+
 COMPACTION_SCHEMA = "upto bigint, survivors string, customers string"
 
 
@@ -298,7 +311,8 @@ def run_orders_stream(
             merged = state.unionByName(deltas).groupBy("Year", "Month").agg(
                 F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
             )
-            _write_batch(merged.where(F.col("orders") != 0), stream.monthly, batch_id)
+            # Months left without orders stay as rows of zeros, so a snapshot is never missing.
+            _write_batch(merged, stream.monthly, batch_id)
         if "regional" in reports:
             previous = survivors_of(spark, stream, raw_like, changed, upto=batch_id - 1)
             deltas = regional_deltas(previous, changed, at)
@@ -310,7 +324,7 @@ def run_orders_stream(
             groups = latest_snapshot(spark, stream.regional_groups, group_like, before=batch_id).unionByName(
                 group_delta).groupBy(*_GROUP).agg(
                 F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders"))
-            _write_batch(groups.where(F.col("orders") != 0), stream.regional_groups, batch_id)
+            _write_batch(groups, stream.regional_groups, batch_id)
             # Distinct customers change only in touched groups; count them from
             # those groups' customer history alone.
             touched = group_delta.select(*_GROUP).distinct()
@@ -320,7 +334,7 @@ def run_orders_stream(
                 .agg(F.sum("n").alias("n")).where(F.col("n") > 0)
                 .groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("TotalCustomers"))
             )
-            before = latest_snapshot(spark, stream.regional, regional_like, before=batch_id).select(
+            before = regional_snapshot(spark, stream, regional_like, before=batch_id).select(
                 *_GROUP, "TotalCustomers")
             customers = before.join(touched, _GROUP, "left_anti").unionByName(recounted)
             current_groups = latest_snapshot(spark, stream.regional_groups, group_like)

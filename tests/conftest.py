@@ -41,7 +41,7 @@ def spark(scratch) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     # A configured shared folder is kept; tests only fill in a missing one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

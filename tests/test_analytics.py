@@ -106,3 +106,11 @@ def test_count_strictly_below_with_ties(spark):
     got = {r.id: r.b for r in count_strictly_below(df, "v", "b", ranges=8).collect()}
     for i, v in enumerate(values):
         assert got[i] == sum(1 for w in values if w < v)
+
+
+def test_scores_of_no_customers(spark, sf0001):
+    from ledgerline.plans import analytics, ecommerce, ecommerce_jobs
+    from ledgerline.session import audit_time
+
+    orders = ecommerce.clean_orders(ecommerce_jobs.read_shop(spark, sf0001).orders.limit(0), audit_time())
+    assert analytics.rfm_scores(orders).count() == 0

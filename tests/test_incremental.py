@@ -141,3 +141,15 @@ def test_compaction_keeps_the_current_view(spark, scratch):
     target = inc.compact_destination(spark, state, source, os.path.join(scratch, "compact-out"))
     assert rows_of(spark.read.parquet(target)) == rows_of(inc.destination_table(spark, state, source))
     assert rows_of(spark.read.parquet(target)) == rows_of(changed)
+
+
+def test_lag_ignores_the_session_time_zone(spark):
+    from ledgerline.functions.dates import micros_between
+
+    times = spark.sql("SELECT timestamp_ntz'2024-03-09 12:00:00' AS a, timestamp_ntz'2024-03-10 12:00:01.000002' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks change in between
+    try:
+        assert times.select(micros_between("a", "b"), micros_between("b", "a")).first()[:] == (86_401_000_002, -86_401_000_002)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

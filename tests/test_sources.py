@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ledgerline.operators.enrich import has_at_most
+import pytest
+
 from ledgerline.sources.sinks import partitioned_overwrite, table_overwrite, table_row_counts
 
 from .oracle import rows_of
@@ -22,8 +23,10 @@ def test_overwrite_replaces_and_counts(spark):
     assert [tuple(r) for r in table_row_counts(spark, [name]).collect()] == [("count_check", 3)]
 
 
-def test_size_bound_check(spark):
-    df = spark.range(10)
-    assert has_at_most(df, 10)
-    assert not has_at_most(df, 9)
-    assert has_at_most(spark.range(0), 0)
+def test_a_failed_rewrite_leaves_the_old_table(spark):
+    name = table_overwrite(spark.range(5), "failed_check", namespace="sink_test")
+    broken = spark.range(3).selectExpr("if(id = 2, cast(raise_error('stop') as bigint), id) AS id")
+    with pytest.raises(Exception, match="stop"):
+        table_overwrite(broken, "failed_check", namespace="sink_test")
+    assert spark.read.table(name).count() == 5
+    assert spark.read.table(table_overwrite(spark.range(2), "failed_check", namespace="sink_test")).count() == 2

@@ -52,7 +52,7 @@ def test_orders_stream_matches_batch_across_restart(spark, sf0001, scratch):
     month_state = ost.latest_snapshot(spark, stream.monthly, spark.createDataFrame([], ost.MONTH_STATE_SCHEMA))
     assert rows_of(ost.monthly_report(month_state)) == rows_of(ec.monthly_revenue(master))
     regional_like = ec.regional_sales(like)
-    assert rows_of(ost.latest_snapshot(spark, stream.regional, regional_like)) == rows_of(ec.regional_sales(master))
+    assert rows_of(ost.regional_snapshot(spark, stream, regional_like)) == rows_of(ec.regional_sales(master))
 
 
 def test_feed_streams_match_batch(spark, sf0001, scratch):
@@ -120,4 +120,23 @@ def test_compaction_keeps_results(spark, sf0001, scratch):
     month_state = ost.latest_snapshot(spark, stream.monthly, spark.createDataFrame([], ost.MONTH_STATE_SCHEMA))
     assert rows_of(ost.monthly_report(month_state)) == rows_of(ec.monthly_revenue(master))
     regional_like = ec.regional_sales(ec.clean_orders(like, AT))
-    assert rows_of(ost.latest_snapshot(spark, stream.regional, regional_like)) == rows_of(ec.regional_sales(master))
+    assert rows_of(ost.regional_snapshot(spark, stream, regional_like)) == rows_of(ec.regional_sales(master))
+
+
+def test_order_reports_when_a_batch_takes_the_last_order(spark, tmp_path):
+    """An order, its cancelled copy that replaces it, then another order; all made up for the test."""
+    row = "{id}L AS OrderID, {customer}L AS CustomerID, 1L AS ProductID, date'2024-05-01' AS OrderDate, 1 AS Quantity, " \
+          "{amount}BD AS NetAmount, '{status}' AS Status, 'Ohio' AS ShippingState, 'Card' AS PaymentMethod"
+    batches = [dict(id=1, customer=9, amount="10.00", status="Shipped"), dict(id=1, customer=2, amount="10.00", status="Cancelled"),
+               dict(id=2, customer=9, amount="5.00", status="Shipped")]
+    stream, landing = ost.OrdersStream(str(tmp_path / "stream")), str(tmp_path / "landing")
+    for batch in batches:
+        order = spark.sql("SELECT " + row.format(**batch)).to(spark.createDataFrame([], schemas.SHOP_ORDERS).schema)
+        order.coalesce(1).write.mode("append").parquet(landing)
+        source = feed.stream_files(spark, landing, schemas.SHOP_ORDERS, max_files_per_trigger=1)
+        ost.run_orders_stream(spark, source, stream, reports=("monthly", "regional"), at=AT)
+        clean = ec.clean_orders(spark.read.parquet(landing), AT)
+        state = ost.latest_snapshot(spark, stream.monthly, spark.createDataFrame([], ost.MONTH_STATE_SCHEMA))
+        assert rows_of(ost.monthly_report(state)) == rows_of(ec.monthly_revenue(clean))
+        report = ost.regional_snapshot(spark, stream, ec.regional_sales(clean).limit(0))
+        assert rows_of(report) == rows_of(ec.regional_sales(clean))
