@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from uuid import uuid4
 
 import numpy as np
@@ -87,48 +88,40 @@ def write_training_order(
     written like any others; other columns are ignored. An empty table gives no rows.
 
     The rows are the contents of a table written with the shards, and name only
-    files whose task succeeded. ``docs`` is read twice and must be cut into tasks
-    alike both times, as scans of files are; a task that finds other documents
-    the second time fails.
+    files whose task succeeded. The sequences are stored below ``folder`` before
+    their slots are known, since those depend on how many there are.
     """
     spark = docs.sparkSession
-    texts = docs.select(id_column, text_column)
+    ids_type = T.ArrayType(docs.schema[id_column].dataType)
+    cut_type = T.StructType([T.StructField("task", T.LongType()), T.StructField("number", T.LongType()), T.StructField("documents", ids_type), T.StructField("ids", T.BinaryType())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in _sequences(batches, tokenizer_path, length, end_id))
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "n": [n]})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, sequences, number = TaskContext.get().partitionId(), _sequences(batches, tokenizer_path, length, end_id), 0
+        while rows := list(islice(sequences, 1024)):
+            ids, documents = zip(*rows)
+            numbers = pa.array(np.arange(number, number + len(rows)))
+            columns = [pa.array([task] * len(rows), pa.int64()), numbers, pa.array(documents, to_arrow_type(ids_type)), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=cut_type.names)
+            number += len(rows)
 
-    counts = {r.task: r.n for r in texts.mapInArrow(count, "task long, n long").collect()}  # one row per task
+    docs.select(id_column, text_column).mapInArrow(cut, cut_type).write.parquet(f"{folder}/sequences")
+    sequences = spark.read.parquet(f"{folder}/sequences")
     total, firsts = 0, {}
-    for task in sorted(counts):
-        firsts[task] = total
-        total += counts[task]
+    for row in sequences.groupBy("task").count().orderBy("task").collect():  # one row per task
+        firsts[row["task"]] = total
+        total += row["count"]
 
-    ids_type = T.ArrayType(docs.schema[id_column].dataType)
-    placed_type = T.StructType([T.StructField("slot", T.LongType()), T.StructField("documents", ids_type), T.StructField("ids", T.BinaryType())])
+    placed_type = T.StructType([T.StructField("slot", T.LongType()), *cut_type.fields[2:]])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, done, rows = TaskContext.get().partitionId(), 0, []
-
-        def table() -> pa.RecordBatch:
-            slots = feistel_slots(np.arange(done - len(rows), done) + firsts[task], total, key)
-            ids, documents = zip(*rows)
-            return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(documents, to_arrow_type(ids_type)), pa.array(ids, pa.binary())], names=placed_type.names)
-
-        for row in _sequences(batches, tokenizer_path, length, end_id):
-            rows.append(row)
-            done += 1
-            if len(rows) == 1024:
-                yield table()
-                rows = []
-        if rows:
-            yield table()
-        if done != counts.get(task, 0):
-            raise RuntimeError(f"task {task} found {done} sequences, {counts.get(task, 0)} before: the input changed meanwhile")
+        for batch in batches:
+            before = np.array([firsts[task] for task in batch.column("task").to_pylist()], np.int64)
+            slots = feistel_slots(before + batch.column("number").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("documents"), batch.column("ids")], names=placed_type.names)
 
     shards = max(1, -(-total // shard_sequences))
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
-    ordered = texts.mapInArrow(place, placed_type).withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
+    ordered = sequences.mapInArrow(place, placed_type).withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
     written_type = T.StructType(
         [
             T.StructField("slot", T.LongType()),
