@@ -2,6 +2,7 @@
 
     python -m ledgerline list
     python -m ledgerline ecommerce_medallion_run --source /data/sales
+    python -m ledgerline incremental_sales_load --source /data/sales --state /data/state/sales_load
     python -m ledgerline monthly_revenue --source /data/sales --output /data/out/monthly --format parquet
 
 Without ``--output`` the result is shown (at most ``--show`` rows). The
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--state", help="folder in which the job keeps its state between calls")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
@@ -76,8 +79,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; use 'list'")
     if not args.source:
         parser.error("--source is required")
+    if args.state and "state_dir" not in signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state between calls")
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.source)
+    result = JOBS[args.job](spark, args.source, **({"state_dir": args.state} if args.state else {}))
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
     else:

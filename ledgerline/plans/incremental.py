@@ -29,6 +29,7 @@ import os
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,12 +179,23 @@ class LoadResult:
 
 
 def prepare_state(state: LoadState, marks: DataFrame, source: DataFrame) -> None:
-    """Start a load: control table from existing marks, and an empty destination."""
+    """Start a load: an empty destination, then the control table from existing marks."""
+    empty = source.limit(0).withColumn(BATCH, F.lit(None).cast("bigint"))
+    empty.write.mode("overwrite").partitionBy(BATCH).parquet(state.destination)
     marks.select("TableName", F.col("LastLoadedAt").cast("timestamp_ntz")).write.mode("overwrite").parquet(
         state.control
     )
-    empty = source.limit(0).withColumn(BATCH, F.lit(None).cast("bigint"))
-    empty.write.mode("overwrite").partitionBy(BATCH).parquet(state.destination)
+
+
+def is_prepared(spark: SparkSession, state: LoadState) -> bool:
+    """Whether ``prepare_state`` has finished for this state before."""
+    try:
+        control_table(spark, state)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def control_table(spark: SparkSession, state: LoadState) -> DataFrame:
@@ -217,29 +229,32 @@ def incremental_load(
     fail_before_mark: bool = False,
     run_time: datetime | None = None,
 ) -> LoadResult:
-    """One incremental run: read the mark, fix the new mark, copy, then store it.
+    """One incremental run: read the mark, copy what changed since, then store the new mark.
 
-    Does nothing when the source has no change time or none after the mark.
+    The source is read once: the new mark is the latest change time among the
+    copied rows, so no change can fall between the mark and the copy. Copies
+    nothing when the source has no change time or none after the mark.
     The batch replaces any earlier attempt with the same old mark. With
     ``fail_before_mark`` the run stops after writing its batch, as a crash
     before the mark update would.
     """
     old = stored_mark(spark, state, source_name)
-    new = source.agg(F.max(col)).first()[0]
-    if new is None or (old is not None and new <= old):
-        _log_run(spark, state, source_name, old, old, 0, run_time)
-        return LoadResult(source_name, old, old, 0, None)
     bid = batch_id(old)
-    counter = Observation(f"copied_{bid}")
-    batch = copy_changes(source, old, new, col).withColumn(BATCH, F.lit(bid).cast("bigint"))
+    seen = Observation(f"copied_{bid}")
+    changed = source.where(F.col(col).isNotNull()) if old is None else copy_changes(source, old, None, col)
     (
-        batch.observe(counter, F.count(F.lit(1)).alias("rows"))
+        changed.withColumn(BATCH, F.lit(bid).cast("bigint"))
+        .observe(seen, F.count(F.lit(1)).alias("rows"), F.max(col).cast("string").alias("latest"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
         .parquet(state.destination)
     )
-    copied = int(counter.get.get("rows", 0))
+    copied, latest = seen.get.get("rows", 0), seen.get.get("latest")
+    if not copied:
+        _log_run(spark, state, source_name, old, old, 0, run_time)
+        return LoadResult(source_name, old, old, 0, None)
+    new = datetime.fromisoformat(latest)
     if fail_before_mark:
         raise InterruptedLoad(f"stopped after writing batch {bid} of {source_name}")
     _store_mark(spark, state, source_name, new)

@@ -39,7 +39,8 @@ def read_load_mark(spark: SparkSession, source_dir: str, source: str = inc.SOURC
 
 
 def next_load_mark(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inc.next_mark(inc.source_table(_versions(spark, source_dir)))
+    """The latest change time of the source; only the columns that decide it are read."""
+    return inc.next_mark(inc.source_as_of(_versions(spark, source_dir).select("SaleID", "ChangeID", inc.CHANGE_COL)))
 
 
 def copy_changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,11 +63,12 @@ def sales_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _load_once(spark, source_dir, label, marks=None, fail_first=False):
+def _load_once(spark, source_dir, label, marks=None, fail_first=False, state_dir=None):
     versions = _versions(spark, source_dir)
     source = inc.source_table(versions)
-    state = _state(spark, label)
-    inc.prepare_state(state, marks if marks is not None else _marks(spark, source_dir), source)
+    state = inc.LoadState(state_dir) if state_dir else _state(spark, label)
+    if not (state_dir and inc.is_prepared(spark, state)):
+        inc.prepare_state(state, marks if marks is not None else _marks(spark, source_dir), source)
     if fail_first:
         try:
             inc.incremental_load(spark, source, state, fail_before_mark=True)
@@ -76,9 +78,14 @@ def _load_once(spark, source_dir, label, marks=None, fail_first=False):
     return state, source
 
 
-def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One run from the stored SalesData mark; returns the destination after it."""
-    state, source = _load_once(spark, source_dir, "sales_load")
+def incremental_sales_load(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One run from the stored SalesData mark; returns the destination after it.
+
+    ``state_dir`` keeps the marks and the destination between calls: the first
+    call starts there from the source's ``load_marks``, later ones copy only
+    what changed since. Without it every call starts anew.
+    """
+    state, source = _load_once(spark, source_dir, "sales_load", state_dir=state_dir)
     return inc.destination_table(spark, state, source)
 
 

@@ -153,3 +153,23 @@ def test_lag_ignores_the_session_time_zone(spark):
         assert times.select(micros_between("a", "b"), micros_between("b", "a")).first()[:] == (86_401_000_002, -86_401_000_002)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_kept_state_copies_only_new_changes(spark, scratch):
+    """A second call on the same folder copies nothing; later rows are copied alone."""
+    folder, state_dir = os.path.join(scratch, "kept_source"), os.path.join(scratch, "kept_state")
+    versions = "ChangeID long, " + SCHEMA + ", CommittedAt timestamp_ntz"
+
+    def commit(change, sale, day):
+        at = dt.datetime(2024, 2, day)
+        row = spark.createDataFrame([(change, *_row(sale, at), at)], versions)
+        row.write.mode("append").parquet(os.path.join(folder, "sales_versions.parquet"))
+
+    spark.createDataFrame([("SalesData", dt.datetime(2024, 2, 1))], MARKS).write.parquet(os.path.join(folder, "load_marks.parquet"))
+    commit(1, 1, 1), commit(2, 2, 3)
+    loaded = lambda: sorted(r.SaleID for r in jobs.incremental_sales_load(spark, folder, state_dir).collect())
+    assert loaded() == [2] and loaded() == [2]
+    commit(3, 3, 5)
+    assert loaded() == [2, 3]
+    log = inc.run_log(spark, inc.LoadState(state_dir)).orderBy("finished_at").collect()
+    assert [r.copied_rows for r in log] == [1, 0, 1]

@@ -10,6 +10,7 @@ from ledgerline.plans import analytics_jobs as aj
 from ledgerline.plans import ecommerce as ec
 from ledgerline.plans import ecommerce_jobs as ej
 from ledgerline.plans import incremental as inc
+from ledgerline.plans import incremental_jobs as ij
 from ledgerline.plans import retail
 from ledgerline.sources.tables import read_table
 
@@ -60,3 +61,9 @@ def test_no_python_evaluation_in_any_job(spark, sf0001):
 def test_dedupe_reduces_before_the_shuffle(spark, sf0001):
     plan = plan_of(ec.clean_orders(read_table(spark, sf0001, "shop_orders"), AT))
     assert "partial_min" in plan
+
+
+def test_next_mark_reads_only_deciding_columns(spark, sf0001):
+    plan = plan_of(ij.next_load_mark(spark, sf0001))
+    schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert schema.count(":") == 1 + 3 and "Amount" not in schema
