@@ -40,20 +40,29 @@ def _ym(master: DataFrame) -> DataFrame:
     return master.withColumns({"Year": year_of("OrderDate"), "Month": month_of("OrderDate")})
 
 
-def customer_lifetime_value(master: DataFrame) -> DataFrame:
-    """Per CustomerID value: orders, exact revenue, mean order value, first and last
-    order date, and whether the customer has a clean profile. Dangling ids
-    and -1 are ordinary rows."""
-    agg = master.groupBy("CustomerID").agg(
+def customer_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per CustomerID of the clean orders, with the clean customer's attributes.
+
+    Orders are reduced before the join, inside each task first, so an account
+    that places a large share of all orders joins as a single row. Attributes
+    are NULL for ids without a clean profile.
+    """
+    totals = orders.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         exact_sum("NetAmount").alias("revenue"),
         F.min("OrderDate").alias("first_order_date"),
         F.max("OrderDate").alias("last_order_date"),
-        F.max(F.col("Customers_ProcessedAt").isNotNull()).alias("has_profile"),
     )
-    return agg.select(
+    return totals.join(customers, "CustomerID", "left")
+
+
+def customer_lifetime_value(totals: DataFrame) -> DataFrame:
+    """Per CustomerID value: orders, exact revenue, mean order value, first and last
+    order date, and whether the customer has a clean profile. Dangling ids
+    and -1 are ordinary rows."""
+    return totals.select(
         "CustomerID", "orders", "revenue", rounded_mean("revenue", "orders").alias("avg_order_value"),
-        "first_order_date", "last_order_date", "has_profile",
+        "first_order_date", "last_order_date", F.col("Customers_ProcessedAt").isNotNull().alias("has_profile"),
     )
 
 
@@ -94,14 +103,17 @@ def top_products_per_category(performance: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def segment_revenue_by_state(master: DataFrame) -> DataFrame:
+def _of_customers(totals: DataFrame, *keys) -> DataFrame:
+    """Customers, orders and revenue per group of customers with a clean profile."""
+    return _with_customer(totals).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), exact_sum("revenue").alias("revenue")
+    )
+
+
+def segment_revenue_by_state(totals: DataFrame) -> DataFrame:
     """Customers, orders and revenue per customer home state and segment, over
     orders whose customer has a clean profile."""
-    return _with_customer(master).groupBy("State", "CustomerSegment").agg(
-        F.countDistinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        exact_sum("NetAmount").alias("revenue"),
-    )
+    return _of_customers(totals, "State", "CustomerSegment")
 
 
 def brand_performance(master: DataFrame) -> DataFrame:
@@ -154,14 +166,11 @@ def cohort_retention(master: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(master: DataFrame) -> DataFrame:
+def repeat_purchase_rate(totals: DataFrame) -> DataFrame:
     """Per segment of clean customers: customers, those with two or more
-    distinct orders, and the share."""
-    per_customer = _with_customer(master).groupBy("CustomerSegment", "CustomerID").agg(
-        F.countDistinct("OrderID").alias("_orders")
-    )
-    agg = per_customer.groupBy("CustomerSegment").agg(
-        F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_customers")
+    orders, and the share."""
+    agg = _with_customer(totals).groupBy("CustomerSegment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_customers")
     )
     return agg.withColumn("repeat_rate", ratio("repeat_customers", "customers"))
 
@@ -174,26 +183,16 @@ def age_band(col: str = "Age"):
     return expr
 
 
-def age_band_revenue(master: DataFrame) -> DataFrame:
+def age_band_revenue(totals: DataFrame) -> DataFrame:
     """Customers, orders, revenue and mean order value per age band."""
-    agg = _with_customer(master).groupBy(age_band().alias("age_band")).agg(
-        F.countDistinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-        exact_sum("NetAmount").alias("revenue"),
-    )
+    agg = _of_customers(totals, age_band().alias("age_band"))
     return agg.withColumn("avg_order_value", rounded_mean("revenue", "orders"))
 
 
-def customer_registration_lag(master: DataFrame) -> DataFrame:
+def customer_registration_lag(totals: DataFrame) -> DataFrame:
     """Days from registration to first clean order, per customer with a
     parsed registration date (negative if the order came first)."""
-    rows = _with_customer(master).where(F.col("RegistrationDate").isNotNull())
-    agg = rows.groupBy("CustomerID").agg(
-        F.max("RegistrationDate").alias("RegistrationDate"),
-        F.min("OrderDate").alias("first_order_date"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    return agg.select(
+    return _with_customer(totals).where(F.col("RegistrationDate").isNotNull()).select(
         "CustomerID", "RegistrationDate", "first_order_date",
         F.datediff("first_order_date", "RegistrationDate").cast("int").alias("lag_days"), "orders",
     )

@@ -24,8 +24,13 @@ def _clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return ec.clean_orders(read_shop(spark, source_dir).orders, audit_time())
 
 
+def _customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = ec.clean_customers(read_shop(spark, source_dir).customers, audit_time())
+    return an.customer_totals(_clean_orders(spark, source_dir), customers)
+
+
 def customer_lifetime_value(spark, source_dir):
-    return an.customer_lifetime_value(_master(spark, source_dir))
+    return an.customer_lifetime_value(_customer_totals(spark, source_dir))
 
 
 def monthly_revenue_by_category(spark, source_dir):
@@ -41,7 +46,7 @@ def top_products_per_category(spark, source_dir):
 
 
 def segment_revenue_by_state(spark, source_dir):
-    return an.segment_revenue_by_state(_master(spark, source_dir))
+    return an.segment_revenue_by_state(_customer_totals(spark, source_dir))
 
 
 def brand_performance(spark, source_dir):
@@ -57,15 +62,15 @@ def cohort_retention(spark, source_dir):
 
 
 def repeat_purchase_rate(spark, source_dir):
-    return an.repeat_purchase_rate(_master(spark, source_dir))
+    return an.repeat_purchase_rate(_customer_totals(spark, source_dir))
 
 
 def age_band_revenue(spark, source_dir):
-    return an.age_band_revenue(_master(spark, source_dir))
+    return an.age_band_revenue(_customer_totals(spark, source_dir))
 
 
 def customer_registration_lag(spark, source_dir):
-    return an.customer_registration_lag(_master(spark, source_dir))
+    return an.customer_registration_lag(_customer_totals(spark, source_dir))
 
 
 def category_co_purchase(spark, source_dir):

@@ -67,3 +67,11 @@ def test_next_mark_reads_only_deciding_columns(spark, sf0001):
     plan = plan_of(ij.next_load_mark(spark, sf0001))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert schema.count(":") == 1 + 3 and "Amount" not in schema
+
+
+def test_orders_are_reduced_before_they_meet_customers(spark, sf0001):
+    """One account with many orders must reach the join as one row."""
+    for job in (aj.customer_lifetime_value, aj.segment_revenue_by_state, aj.age_band_revenue, aj.repeat_purchase_rate):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        join = plan.index("Join LeftOuter") if "Join LeftOuter" in plan else plan.index("Join Inner")
+        assert "sum(" in plan[join:] or "count(1)" in plan[join:]
