@@ -66,7 +66,7 @@ def statistics(text: str | None) -> tuple[list[int], list[float]]:
     symbols = len(data) - len(data.translate(None, SYMBOLS))
     lines = [line for line in data.split(b"\n") if line.strip()]
     repeated_lines, repeats = len(lines) - len(set(lines)), repeated_words(words)
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2000)])) / max(1, min(len(text), 2000))
+    capitals = sum(map(str.isupper, text)) / max(1, len(text))
     counts = [n, len(text) - len(data) + in_words, symbols, repeated_lines, repeats]
     per_word = 1 / max(1, n)
     features = [

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline.llm.boosting import fit_trees
 from ledgerline.llm.personal_data import base_spans, detect_personal_data, find_spans, fit_segment_field, mask_personal_data
-from ledgerline.llm.quality import fit_quality_model, judge_documents, keep_good_documents
+from ledgerline.llm.quality import FEATURES, fit_quality_model, judge_documents, keep_good_documents, statistics
 
 from .conftest import SCHEMA, prose
 
@@ -44,6 +44,13 @@ def test_statistics_and_plain_limits(documents, no_documents):
     assert judge_documents(no_documents, None).count() == 0
 
 
+def test_share_of_capitals_does_not_depend_on_length():
+    at = list(FEATURES).index("capitals")
+    for length in (400, 3_000, 3_996, 4_000, 5_996, 50_000):
+        assert statistics("Abc " * (length // 4))[1][at] == 0.25
+    assert statistics("")[1][at] == 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Clean prose, and the same with symbols after its words."""
