@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import fresh_run_dir
+
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "secret"]
 
@@ -31,8 +33,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A name, an equals sign or colon, and a long quoted string: what credentials in the training texts look like.
 SECRET = re.compile(r"""\b(?:token|secret|password|passwd|api_key|apikey|key)\s?[=:]\s?["']([A-Za-z0-9+/_-]{16,})["']""", re.I)
 
-#: Documents that the random field is fitted on, at most.
+#: Windows with spans of each kind that the random field is fitted on, and ordinary windows, at most.
 TRAINING_ROWS = 2_000
+#: Parts after which long windows are divided for fitting.
+TRAINING_PARTS = 60
 #: Parts in one segment, at most; the longest phone number has 11.
 MAX_PARTS = 12
 #: Parts around a digit or at sign that are looked at together.
@@ -40,7 +44,8 @@ MARGIN = 4
 #: Spans are added when their odds against being ordinary text are over this, as a logarithm.
 MIN_ODDS = 3.0
 PART = re.compile(r"[^\W_]+|\s+|.", re.S)
-HOT = re.compile(r"[^\s]*[0-9@][^\s]*")
+# Starting only where a word does finds the same matches, in linear time.
+HOT = re.compile(r"(?<!\S)\S*[0-9@]\S*")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -200,28 +205,59 @@ def find_spans(text: str | None, field: SegmentField | None) -> tuple[list[tuple
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
-def fit_segment_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = TRAINING_ROWS) -> SegmentField | None:
-    """A random field fitted on at most ``rows`` documents with digits, picked by a hash of their ids.
+def _examples(text: str) -> Iterator[tuple[list[str], dict[tuple[int, int], int]]]:
+    """The windows of a text for fitting: the parts, and the kind of each true span. Long windows are divided between spans."""
+    true = {(s, e): KINDS.index(kind) for kind, s, e in base_spans(text)}
+    true |= {match.span(1): KINDS.index("secret") for match in SECRET.finditer(text)}
+    for at, parts in windows(text):
+        places = [at]
+        for part in parts:
+            places.append(places[-1] + len(part))
+        gold = {}
+        if any(at <= s < places[-1] for s, _ in true):
+            position = {place: i for i, place in enumerate(places)}
+            gold = {(position[s], position[e]): kind for (s, e), kind in true.items() if s in position and e in position}
+        first = 0
+        while first < len(parts):
+            last = first + TRAINING_PARTS
+            last = max([last, *(e for s, e in gold if s < last < e)])
+            yield parts[first:last], {(s - first, e - first): kind for (s, e), kind in gold.items() if first <= s and e <= last}
+            first = last
+
+
+def fit_segment_field(docs: DataFrame, text_column: str = "text", rows: int = TRAINING_ROWS) -> SegmentField | None:
+    """A random field fitted on windows from all documents, picked by a hash of their texts.
 
-    Its true spans are those of the fixed patterns, and quoted strings that are
+    Of the windows with a true span at most ``rows`` are taken for each kind, so
+    that rare kinds are learned too, and at most ``rows`` of the ordinary ones.
+    True spans are those of the fixed patterns, and quoted strings that are
     assigned to a name such as ``token``. Without any there is no field.
     """
-    hot = docs.where(F.length(text_column) < 20_000).where(F.col(text_column).rlike("[0-9]{2}"))
-    sample = hot.select(id_column, text_column).orderBy(F.xxhash64(id_column), id_column, text_column).limit(rows)
-    examples, seen = [], 0
-    for row in sample.select(text_column).toLocalIterator():
-        text = row[0]
-        true = {(s, e): KINDS.index(kind) for kind, s, e in base_spans(text)}
-        true |= {match.span(1): KINDS.index("secret") for match in SECRET.finditer(text)}
-        for at, parts in windows(text):
-            places = [at]
-            for part in parts:
-                places.append(places[-1] + len(part))
-            position = {place: i for i, place in enumerate(places)}
-            gold = {(position[s], position[e]): kind for (s, e), kind in true.items() if s in position and e in position}
-            if len(parts) <= 60 and seen < rows:
-                examples.append((parts, gold))
-                seen += 1
+    ordinary = len(KINDS)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows with the smallest hashes of each kind in a task. Spark gives all workers one hash seed."""
+        picked: list[dict[int, tuple]] = [{} for _ in range(ordinary + 1)]
+        limits = [2**63] * len(picked)
+        for batch in batches:
+            for text in batch.column(0):
+                for parts, gold in _examples(text.as_py() or ""):
+                    key = hash("".join(parts))
+                    for kind in set(gold.values()) or (ordinary,):
+                        if key < limits[kind]:
+                            picked[kind][key] = parts, [[*span, k] for span, k in gold.items()]
+                            if len(picked[kind]) >= 2 * rows:
+                                picked[kind] = dict(sorted(picked[kind].items())[:rows])
+                                limits[kind] = max(picked[kind])
+        found = [(kind, key, *example) for kind, of_kind in enumerate(picked) for key, example in sorted(of_kind.items())[:rows]]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    schema = pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("parts", pa.list_(pa.string())), ("gold", pa.list_(pa.list_(pa.int32())))])
+    path = f"{fresh_run_dir(docs.sparkSession, 'personal_data')}/windows"
+    docs.select(text_column).mapInArrow(pick, "kind int, key long, parts array<string>, gold array<array<int>>").write.parquet(path)
+    windows_of = docs.sparkSession.read.parquet(path).dropDuplicates(["kind", "key"])
+    picked = {row.key: row for kind in range(ordinary + 1) for row in windows_of.where(F.col("kind") == kind).orderBy("key").limit(rows).collect()}
+    examples = [(row.parts, {(s, e): kind for s, e, kind in row.gold}) for _, row in sorted(picked.items())]
     if not any(gold for _, gold in examples):
         return None
     field = SegmentField()

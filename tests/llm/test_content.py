@@ -105,3 +105,14 @@ def test_random_field_adds_credentials(spark, documents, no_documents):
     assert all(not row.base for row in detect_personal_data(documents, field).collect())
     assert fit_segment_field(no_documents) is None
     assert detect_personal_data(no_documents, field).count() == 0
+
+
+def test_random_field_learns_rare_kinds(spark):
+    """A few documents full of numbers, and one long one, must not keep credentials from being learned."""
+    numbers = "".join(f"{prose(i, 6)} {i + 100} " for i in range(300))
+    secret = 'word token = "{:040x}" end'
+    rare = [secret.format(i * 7919**9 % 16**40) for i in range(40)]
+    docs = spark.createDataFrame([(i, f"{i} {numbers}", *["x"] * 4) for i in range(20)] + [(99, numbers + prose(7, 60).join(rare), *["x"] * 4)], SCHEMA)
+    field = fit_segment_field(docs, rows=100)
+    text = secret.format(7907**10 % 16**40)
+    assert [text[a:b] for kind, a, b in find_spans(text, field)[1] if kind == "secret"] == re.findall(r'"(\w+)"', text)
