@@ -3,7 +3,8 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. The random field scores whole candidate segments around digits and at
 signs, and dynamic programming over segments of bounded length picks borders
-and kinds together. It adds credentials and other spans that the patterns miss.
+and kinds together. It adds spans that the patterns miss. Quoted strings that are
+assigned to a name such as ``token`` are credentials in any case.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 from math import exp, log
 
 import pyarrow as pa
@@ -37,12 +39,15 @@ SECRET = re.compile(r"""\b(?:token|secret|password|passwd|api_key|apikey|key)\s?
 TRAINING_ROWS = 2_000
 #: Parts after which long windows are divided for fitting.
 TRAINING_PARTS = 60
-#: Parts in one segment, at most; the longest phone number has 11.
+#: Parts in one segment, at most; the longest phone number has 11. Whole runs of credential characters may have more.
 MAX_PARTS = 12
 #: Parts around a digit or at sign that are looked at together.
 MARGIN = 4
 #: Spans are added when their odds against being ordinary text are over this, as a logarithm.
 MIN_ODDS = 3.0
+#: A long quoted string after an equals sign or colon; it may be a credential without any digit.
+ASSIGNED = re.compile(r"""[=:]\s?["']([A-Za-z0-9+/_-]{16,})["']""")
+RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 PART = re.compile(r"[^\W_]+|\s+|.", re.S)
 # Starting only where a word does finds the same matches, in linear time.
 HOT = re.compile(r"(?<!\S)\S*[0-9@]\S*")
@@ -82,13 +87,18 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def credentials(text: str) -> list[tuple[int, int]]:
+    """Quoted strings that are assigned to a name such as ``token``."""
+    return [match.span(1) for match in SECRET.finditer(text)] if ASSIGNED.search(text) else []
+
+
 def windows(text: str) -> Iterator[tuple[int, list[str]]]:
-    """Runs of parts around digits and at signs: the start and the parts of each."""
+    """Runs of parts around digits, at signs and long quoted strings that are assigned: the start and the parts of each."""
     regions = []
-    for match in HOT.finditer(text):
-        start, end = max(0, match.start() - 12), min(len(text), match.end() + 2)
+    for start, end in sorted(match.span() for pattern in (HOT, ASSIGNED) for match in pattern.finditer(text)):
+        start, end = max(0, start - 12), min(len(text), end + 2)
         if regions and start <= regions[-1][1]:
-            regions[-1][1] = end
+            regions[-1][1] = max(regions[-1][1], end)
         else:
             regions.append([start, end])
     for start, end in regions:
@@ -123,7 +133,12 @@ class SegmentField:
         self.known: dict[str, list[float]] = {}
 
     def segments(self, parts: list[str]) -> list[list[tuple[int, list[str]]]]:
-        """For each end, the segments that may be a span: those with a digit or at sign and no space at a border."""
+        """For each end, the segments that may be a span.
+
+        Those have a digit or at sign and no space at a border. Whole runs of
+        credential characters are among them however many parts they have, and
+        without a digit if they are quoted and assigned.
+        """
         found = [[] for _ in range(len(parts) + 1)]
         hot = [any(c in "0123456789@" for c in part) for part in parts]
         for end in range(1, len(parts) + 1):
@@ -134,6 +149,18 @@ class SegmentField:
                 any_hot |= hot[start]
                 if any_hot and not parts[start].isspace():
                     found[end].append((start, features(parts, start, end)))
+        text = "".join(parts)
+        runs = [match.span() for match in RUN.finditer(text)]
+        if runs:
+            position = {place: i for i, place in enumerate(accumulate(map(len, parts), initial=0))}
+            assigned = {match.span(1) for match in ASSIGNED.finditer(text)}
+            for run in runs:
+                start, end = map(position.get, run)
+                if start is None or end is None:
+                    continue
+                any_hot = any(hot[start:end])
+                if any_hot and end - start > MAX_PARTS or not any_hot and run in assigned:
+                    found[end].append((start, features(parts, start, end)))
         return found
 
     def scores(self, names: list[str]) -> list[float]:
@@ -189,11 +216,15 @@ class SegmentField:
 
 
 def find_spans(text: str | None, field: SegmentField | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The pattern spans of a text, and those with the random field's added."""
+    """The pattern spans of a text, and those with credentials and the random field's added.
+
+    Credentials are added whole, also where a pattern finds a part of them.
+    """
     text = text or ""
     base = base_spans(text)
-    taken = sorted((start, end) for _, start, end in base)
-    added = []
+    taken = [(start, end) for _, start, end in base]
+    added = [("secret", *span) for span in credentials(text) if not any(s <= span[0] and span[1] <= e for s, e in taken)]
+    taken += [(start, end) for _, start, end in added]
     for at, parts in windows(text) if field else ():
         places = [at]
         for part in parts:
@@ -208,7 +239,7 @@ def find_spans(text: str | None, field: SegmentField | None) -> tuple[list[tuple
 def _examples(text: str) -> Iterator[tuple[list[str], dict[tuple[int, int], int]]]:
     """The windows of a text for fitting: the parts, and the kind of each true span. Long windows are divided between spans."""
     true = {(s, e): KINDS.index(kind) for kind, s, e in base_spans(text)}
-    true |= {match.span(1): KINDS.index("secret") for match in SECRET.finditer(text)}
+    true |= dict.fromkeys(credentials(text), KINDS.index("secret"))
     for at, parts in windows(text):
         places = [at]
         for part in parts:
@@ -268,8 +299,8 @@ def fit_segment_field(docs: DataFrame, text_column: str = "text", rows: int = TR
 def detect_personal_data(docs: DataFrame, field: SegmentField | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The spans of personal data of every document, as arrays of ``kind``, ``start`` and ``end``.
 
-    ``base`` has what the fixed patterns find, ``spans`` also what the random
-    field adds; positions are in code points, the end exclusive. A null or empty
+    ``base`` has what the fixed patterns find, ``spans`` also credentials and what
+    the random field adds; positions are in code points, the end exclusive. A null or empty
     text has none. Repeated rows are searched alike, other columns are ignored,
     and an empty table gives no rows.
     """

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.boosting import fit_trees
-from ledgerline.llm.personal_data import base_spans, detect_personal_data, find_spans, fit_segment_field, mask_personal_data
+from ledgerline.llm.personal_data import (
+    SegmentField,
+    base_spans,
+    detect_personal_data,
+    find_spans,
+    fit_segment_field,
+    mask,
+    mask_personal_data,
+    windows,
+)
 from ledgerline.llm.quality import FEATURES, fit_quality_model, judge_documents, keep_good_documents, statistics
 
 from .conftest import SCHEMA, prose
@@ -116,3 +125,18 @@ def test_random_field_learns_rare_kinds(spark):
     field = fit_segment_field(docs, rows=100)
     text = secret.format(7907**10 % 16**40)
     assert [text[a:b] for kind, a, b in find_spans(text, field)[1] if kind == "secret"] == re.findall(r'"(\w+)"', text)
+
+
+def test_credentials_of_any_shape():
+    """Made-up credentials without digits, with many separators, and with a card number inside."""
+    dashed = "aB/dE+f-Gh_i/jK+l-Mn_o/pQ+r-St_u/vW+x9"
+    for secret in ("correct-horse-battery-staple", dashed, "ab-4111111111111111-cd"):
+        text = f'word 12 password = "{secret}" end'
+        base, spans = find_spans(text, None)
+        assert [text[a:b] for kind, a, b in spans if kind == "secret"] == [secret]
+        assert secret[:5] not in mask(text, spans) and secret[-5:] not in mask(text, spans)
+    field = SegmentField()
+    for text, secret in (('phrase: "correct-horse-battery-staple" end', "correct-horse-battery-staple"), (f"see {dashed} end", dashed)):
+        (_, parts), = windows(text)
+        found = {"".join(parts[start:end]) for end, row in enumerate(field.segments(parts)) for start, _ in row}
+        assert secret in found
