@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm import piece_bpe
 from ledgerline.llm.byte_bpe import decode_documents, encode_documents
 from ledgerline.llm.exact_dedup import duplicate_groups
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.periodic_runs import find_periodic_runs
 from ledgerline.llm.personal_data import BASE_KINDS, detect_personal_data, fit_segment_field
 from ledgerline.llm.quality import fit_quality_model, judge_documents
 from ledgerline.llm.repeated_passages import remove_repeated_passages
@@ -105,3 +107,31 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of shingles and the group of near duplicates of every document."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_bpe.encode_documents(read_table(spark, source_dir, "documents"), model)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"), "ids")
+    decoded = piece_bpe.decode_documents(digests, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of repeating stretches, the one with most periods, and checksums of all and of what is left."""
+    found = find_periodic_runs(docs)
+    # Quotients of whole numbers below 2**26 are equal as doubles only if they are equal.
+    most = F.expr("array_max(transform(runs, r -> struct(r.length / r.period AS periods, -r.start AS place, -r.period AS period, r.length AS length)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.place")).alias("start"),
+        F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
