@@ -71,11 +71,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def is_octet(part: str) -> bool:
+    """Whether digits, of which there may be any number, stand for at most 255."""
+    digits = part.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """What the fixed patterns find, by kind and then by start."""
     spans = [("email", *span) for span in _emails(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        if all(map(is_octet, match.group().split("."))):
             spans.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = match.group().replace(" ", "").replace("-", "")
@@ -117,7 +123,7 @@ def features(parts: list[str], start: int, end: int) -> list[str]:
     if digits >= 13 and digits == len(span):
         found.append(f"check {passes_luhn(span)} {16 <= digits <= 19}")
     if kinds.strip("9a.") == "" and span.count(".") == 3 and digits == len(span) - 3:
-        found.append(f"octets {all(p and int(p) <= 255 for p in span.split('.'))}")
+        found.append(f"octets {all(p and is_octet(p) for p in span.split('.'))}")
     return found
 
 

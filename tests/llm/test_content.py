@@ -11,6 +11,7 @@ from ledgerline.llm.personal_data import (
     SegmentField,
     base_spans,
     detect_personal_data,
+    features,
     find_spans,
     fit_segment_field,
     mask,
@@ -140,3 +141,12 @@ def test_credentials_of_any_shape():
         (_, parts), = windows(text)
         found = {"".join(parts[start:end]) for end, row in enumerate(field.segments(parts)) for start, _ in row}
         assert secret in found
+
+
+def test_numbers_of_any_length():
+    digits = "1234567890" * 500
+    assert [span[0] for span in base_spans("0" * 5000 + ".1.1.1")] == ["ip"]
+    assert base_spans(f"{digits}.1.1.1") == []
+    parts = [digits, ".", "1", ".", "1", ".", "1"]
+    assert "octets False" in features(parts, 0, len(parts))
+    assert "octets True" in features(["0" * 5000, *parts[1:]], 0, len(parts))
