@@ -78,9 +78,9 @@ def duplicate_groups(
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one per group of equal texts, with all their columns."""
-    key = F.concat_ws(":", F.coalesce(F.col(id_column).cast("string"), F.lit("-")), F.hex("_digest"))
-    winners = duplicate_groups(docs, id_column, text_column).where("kept").withColumnRenamed("digest", "_digest")
+    key = lambda digest: F.concat_ws(":", F.coalesce(F.col(id_column).cast("string"), F.lit("-")), F.hex(digest)).alias("key")
+    winners = duplicate_groups(docs, id_column, text_column).where("kept").select(key(F.col("digest")))
     content = F.translate(F.coalesce(F.col(text_column), F.lit("")), SPACES, "")
-    keyed = docs.withColumn("_digest", sha256(content)).withColumn("_key", key)
-    kept = keyed.join(winners.select(key.alias("_key")), "_key", "left_semi")
-    return kept.dropDuplicates(["_key"]).select(*docs.columns)
+    # The row is one column, so that none of its own can clash with the key.
+    keyed = docs.select(key(sha256(content)), F.struct(*docs.columns).alias("row"))
+    return keyed.join(winners, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

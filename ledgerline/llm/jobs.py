@@ -49,12 +49,15 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in one of 8 shards that hold nearly the same number of bytes."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, source_dir, "documents")
-    placed = assign_shards(docs, F.octet_length(text).cast("long") + 1, F.col("text"))
+    # Texts stay where they are read; a hash says which are equal.
+    digests = read_table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.hex(F.xxhash64(text)).alias("content")
+    )
+    placed = assign_shards(digests, F.col("size"), F.col("content"))
     return placed.select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

@@ -59,13 +59,14 @@ def assign_shards(docs: DataFrame, size: Column, text: Column, shards: int = 8,
         sizes[row.g] = row.n or 0
     shard = sum(((group >= start).cast("int") for start in cut_groups(sizes, shards)), F.lit(0))
     part = F.pmod(F.xxhash64(id_column, size), F.lit(NUMBERING_PARTS)).cast("int")
-    placed = docs.withColumns({"shard": shard, "_part": part})
+    # The row is one column, so that none of its own can clash with those added here.
+    row = F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("row")
+    placed = docs.select(row, shard.alias("shard"), part.alias("part"))
 
-    counts = placed.groupBy("shard", "_part").count()
-    earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("shard", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first"))
-    own = Window.partitionBy("shard", "_part").orderBy(id_column)
+    counts = placed.groupBy("shard", "part").count()
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    own = Window.partitionBy("shard", "part").orderBy(f"row.{id_column}")
     # At most shards * NUMBERING_PARTS rows are broadcast.
-    numbered = placed.withColumn("_own", F.row_number().over(own)).join(F.broadcast(firsts), ["shard", "_part"])
-    slot = (F.col("_first") + F.col("_own") - 1).alias("slot")
-    return numbered.select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", slot)
+    numbered = placed.withColumn("own", F.row_number().over(own)).join(F.broadcast(firsts), ["shard", "part"])
+    return numbered.select("row.*", "shard", (F.col("first") + F.col("own") - 1).alias("slot"))
