@@ -104,7 +104,7 @@ def write_training_order(
             yield pa.RecordBatch.from_arrays(columns, names=cut_type.names)
             number += len(rows)
 
-    docs.select(id_column, text_column).mapInArrow(cut, cut_type).write.parquet(f"{folder}/sequences")
+    docs.select(id_column, text_column).mapInArrow(cut, cut_type).write.option("compression", "zstd").parquet(f"{folder}/sequences")
     sequences = spark.read.parquet(f"{folder}/sequences")
     total, firsts = 0, {}
     for row in sequences.groupBy("task").count().orderBy("task").collect():  # one row per task
