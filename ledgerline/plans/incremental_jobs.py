@@ -121,11 +121,16 @@ def _series(spark: SparkSession, source_dir: str):
     return versions, state, times, results
 
 
-def incremental_load_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def series_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The destination after a series of loads that copy changes alone."""
     versions, state, _, _ = _series(spark, source_dir)
     return inc.destination_table(spark, state, inc.source_table(versions))
 
 
+def incremental_load_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series_destination(spark, source_dir)
+
+
 def incremental_series_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The record each series run leaves: run time, bounds and rows copied."""
     _, state, _, _ = _series(spark, source_dir)
@@ -318,3 +323,11 @@ SELECT m.t AS run_time, m.old AS old_mark,
        n.copied AS copied_rows
 FROM marks m JOIN n ON n.k = m.k
 """
+
+DELETED_SALES_STILL_LOADED_SQL = f"""
+WITH {_SERIES_SQL},
+{_SOURCE_SQL.strip()},
+last AS (SELECT * FROM sales_deletions QUALIFY row_number() OVER (PARTITION BY SaleID ORDER BY DeletedAt DESC, DeletionID DESC) = 1)
+SELECT d.SaleID, d.StoreCode, d.Amount, d.UpdatedAt, l.DeletedAt, l.Reason
+FROM dest d JOIN last l ON l.SaleID = d.SaleID JOIN src s ON s.SaleID = d.SaleID WHERE l.DeletedAt >= s.CommittedAt
+"""

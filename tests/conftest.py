@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["shop_orders", "shop_customers", "shop_products", "retail_sales", "sales_versions", "load_marks"]
+TABLES = ["shop_orders", "shop_customers", "shop_products", "retail_sales", "sales_versions", "sales_deletions", "load_marks"]
 
 
 def data_root() -> str:

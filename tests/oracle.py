@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_orders", "shop_customers", "shop_products", "retail_sales", "sales_versions", "load_marks"]
+TABLES = ["shop_orders", "shop_customers", "shop_products", "retail_sales", "sales_versions", "sales_deletions", "load_marks"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
