@@ -14,6 +14,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,9 +118,9 @@ def product_performance_table(spark: SparkSession, source_dir: str, namespace: s
     return _write_report(report, PRODUCT_TABLE, PRODUCT_COLUMNS, namespace, order)
 
 
-def write_regional(report: DataFrame, namespace: str | None) -> str:
+def write_regional(report: DataFrame, namespace: str | None, fmt: str = "parquet") -> str:
     """Store the regional report laid out by ShippingState, replacing it whole."""
-    return partitioned_overwrite(report, REGION_TABLE, ["ShippingState"], namespace)
+    return partitioned_overwrite(report, REGION_TABLE, ["ShippingState"], namespace, fmt)
 
 
 def regional_sales_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
@@ -151,6 +152,18 @@ def ecommerce_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return layer_counts(raw, build_silver(raw, audit_time()))
 
 
+def _observed_rows(observation: Observation, rows: DataFrame) -> int:
+    """The row count that a finished write observed.
+
+    Spark leaves steps out of a plan when an input turns out to be empty, and
+    then has no metrics of them; such a layer is counted by itself.
+    """
+    try:
+        return int(observation.get.get("rows", 0))
+    except Py4JJavaError:
+        return rows.count()
+
+
 @dataclass
 class PipelineRun:
     """What one pipeline run wrote: table row counts and layer row counts."""
@@ -160,14 +173,14 @@ class PipelineRun:
 
 
 def run_ecommerce_pipeline(
-    spark: SparkSession, raw: ShopInputs, namespace: str | None = None, at: datetime | None = None
+    spark: SparkSession, raw: ShopInputs, namespace: str | None = None, at: datetime | None = None, fmt: str = "parquet"
 ) -> PipelineRun:
     """Clean, join and write the master, then build the four reports from it.
 
     The master is written once and the reports read it back, so the cleaning
     and joins run once per run. Layer row counts are gathered as metrics of
     the master write itself, with no extra pass over the inputs. Every table
-    is replaced, never appended.
+    is replaced, never appended, and stored in the format ``fmt``.
     """
     at = at or audit_time()
     observations = {n: Observation(n) for n in
@@ -185,17 +198,19 @@ def run_ecommerce_pipeline(
     products = counted(ec.clean_products(observed.products, at), "clean_products")
     master = counted(ec.sales_master(orders, customers, products), "master")
 
-    master_name = table_overwrite(master, MASTER_TABLE, namespace)
-    layers = {n: int(o.get.get("rows", 0)) for n, o in observations.items()}
+    master_name = table_overwrite(master, MASTER_TABLE, namespace, fmt)
+    plain = build_silver(raw, at)
+    frames = [raw.orders, raw.customers, raw.products, plain.orders, plain.customers, plain.products, plain.master]
+    layers = {n: _observed_rows(o, df) for (n, o), df in zip(observations.items(), frames)}
 
     stored = spark.read.table(master_name)
     # The four reports only read the stored master and are independent, so
     # their jobs are submitted together and share the cluster.
     writes = [
-        lambda: table_overwrite(ec.monthly_revenue(stored), MONTHLY_TABLE, namespace),
-        lambda: table_overwrite(ec.segment_ranking(stored), SEGMENT_TABLE, namespace),
-        lambda: table_overwrite(ec.product_performance(stored), PRODUCT_TABLE, namespace),
-        lambda: write_regional(ec.regional_sales(stored), namespace),
+        lambda: table_overwrite(ec.monthly_revenue(stored), MONTHLY_TABLE, namespace, fmt),
+        lambda: table_overwrite(ec.segment_ranking(stored), SEGMENT_TABLE, namespace, fmt),
+        lambda: table_overwrite(ec.product_performance(stored), PRODUCT_TABLE, namespace, fmt),
+        lambda: write_regional(ec.regional_sales(stored), namespace, fmt),
     ]
     written = [master_name, *run_together(writes)]
     _log.info("e-commerce layer row counts: %s", layers)
