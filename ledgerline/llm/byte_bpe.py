@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern always begins a new match at a space before a visible character.
 CUT = re.compile(r" (?=\S)")
-MAX_STATES = 100_000
+MAX_STATES = 200_000
 MAX_CACHED_MATCHES = 500_000
 MAX_CACHED_CHUNKS = 60_000
 MAX_CACHED_LENGTH = 64
