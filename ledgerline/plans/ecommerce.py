@@ -119,12 +119,12 @@ def sales_master(orders: DataFrame, customers: DataFrame, products: DataFrame) -
 
     Left joins keep orders whose customer or product is missing (those
     attributes are NULL), so the row count equals the clean orders'. Spark picks
-    each join by the sizes it sees. The customers get an exchange of their own:
-    behind it adaptive execution can split the orders of one very large
-    account, which it could not next to the customers' deduplication. Raises on
-    clashing column names.
+    each join by the sizes it sees. The customers are first rebalanced, away from
+    the layout of their deduplication: then the join shuffles both sides itself,
+    and adaptive execution can split the orders of one very large account.
+    Raises on clashing column names.
     """
-    return left_enrich(orders, [(customers.repartition("CustomerID"), "CustomerID"), (products, "ProductID")])
+    return left_enrich(orders, [(customers.hint("rebalance"), "CustomerID"), (products, "ProductID")])
 
 
 def _year_month(c: str = "OrderDate") -> list[Column]:

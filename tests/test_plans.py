@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import contextlib
+import os
 
 from ledgerline.plans import analytics_jobs as aj
 from ledgerline.plans import ecommerce as ec
@@ -14,6 +15,8 @@ from ledgerline.plans import incremental_jobs as ij
 from ledgerline.plans import retail
 from ledgerline.sources.tables import read_table
 
+from .conftest import data_root
+
 AT = dt.datetime(2025, 1, 1)
 
 
@@ -75,3 +78,24 @@ def test_orders_are_reduced_before_they_meet_customers(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         join = plan.index("Join LeftOuter") if "Join LeftOuter" in plan else plan.index("Join Inner")
         assert "sum(" in plan[join:] or "count(1)" in plan[join:]
+
+
+def test_orders_of_a_very_large_account_are_split(spark):
+    limits = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        master = ej.master_frame(spark, os.path.join(data_root(), "sf0.1"))
+        master.collect()
+        assert "skew=true" in master._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
