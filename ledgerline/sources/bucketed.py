@@ -74,9 +74,10 @@ class BucketedTable:
         latest = self.latest()
         folders = {folder: sorted(set(held) - set(buckets)) for folder, held in latest["folders"].items()}
         if buckets:
+            # Rebalanced, a bucket that is too large for one task is split.
             folder = f"version-{latest['version'] + 1:06d}-{uuid4().hex[:8]}"
             placed = rows.select(*self.schema.names, self.bucket().alias(BUCKET))
-            placed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+            placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
             folders[folder] = buckets
         text = json.dumps({**record, "folders": {folder: held for folder, held in folders.items() if held}})
         change = self.spark.range(1).select(F.lit(latest["version"] + 1).cast("long").alias("version"), F.lit(text).alias("record"))
