@@ -19,7 +19,7 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics_jobs, audits, ecommerce_jobs, incremental_jobs, learning_jobs, retail
+from .plans import analytics_jobs, audits, channels, ecommerce_jobs, incremental_jobs, learning_jobs, retail
 from .streaming import jobs as streaming_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "retail_segment_summary": retail.segment_summary_table,
     "retail_layer_counts": retail.retail_layer_counts,
     "retail_medallion_run": retail.retail_medallion_run,
+    "all_channels_sales_run": channels.all_channels_sales_run,
     "incremental_sales_load": incremental_jobs.incremental_sales_load,
     "incremental_load_series": incremental_jobs.incremental_load_series,
     "sales_upsert_merge": incremental_jobs.sales_upsert_merge,
@@ -59,6 +60,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revenue_forecast": learning_jobs.monthly_revenue_forecast,
     "repeat_buyer_propensity": learning_jobs.repeat_buyer_propensity,
     "stream_orders_cleaning": streaming_jobs.stream_orders_cleaning,
+    "stream_orders_quarantine": streaming_jobs.stream_orders_quarantine,
     "stream_sales_feed_apply": streaming_jobs.stream_sales_feed_apply,
 }
 

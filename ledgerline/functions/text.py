@@ -21,8 +21,12 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def title_case(c: Column | str) -> Column:
-    """Upper-case after a space or at the start, lower-case elsewhere."""
-    return F.initcap(_col(c))
+    """Upper-case after a space or at the start, lower-case elsewhere.
+
+    Four letters that join two, such as ``ǆ``, have a title form besides their
+    upper-case form; they take the upper-case one.
+    """
+    return F.translate(F.initcap(_col(c)), "ǅǈǋǲ", "ǄǇǊǱ")
 
 
 def title_trim(c: Column | str) -> Column:

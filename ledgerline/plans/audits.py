@@ -8,6 +8,8 @@ spellings map to what cleaning keeps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from ..functions.dates import month_of, parse_iso_date, year_of
 from ..functions.money import exact_sum
 from ..functions.text import digit_shape
 from ..operators.quarantine import split_clean_and_quarantine
+from ..session import audit_time
 from ..sources.sinks import table_overwrite
 from ..sources.tables import read_table, read_table_with_row_id
 from . import ecommerce as ec
 from . import retail
-from .ecommerce_jobs import SILVER_SQL, master_frame
+from .ecommerce_jobs import SILVER_SQL, build_silver, read_shop
 
 KEYED_TABLES = [
     ("shop_orders", "OrderID"),
@@ -54,40 +57,34 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def orphan_orders(master: DataFrame, raw_customers: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Clean orders without a clean customer or product, per kind and month.
+def orphan_orders(orders: DataFrame, parents: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
+    """Clean orders without a clean parent row, per kind of parent and month.
 
-    ``dangling_orders`` are those whose key does not occur in the raw table at
-    all, as opposed to keys that cleaning removed.
+    ``parents`` lists (kind, key, clean rows, raw rows). ``dangling_orders`` are
+    those whose key does not occur in the raw table at all, as opposed to keys that
+    cleaning removed. Orders are reduced to one row per key and month before the joins.
     """
-    cust_keys = raw_customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct().withColumn(
-        "_in_raw", F.lit(True))
-    prod_keys = raw_products.select("ProductID").where(F.col("ProductID").isNotNull()).distinct().withColumn(
-        "_in_raw", F.lit(True))
-    base = master.select("CustomerID", "ProductID", "OrderDate", "NetAmount", "Customers_ProcessedAt",
-                         "Products_ProcessedAt")
-    no_customer = (
-        base.where(F.col("Customers_ProcessedAt").isNull()).join(cust_keys, "CustomerID", "left")
-        .select(F.lit("customer").alias("kind"), "OrderDate", "NetAmount", "_in_raw")
-    )
-    no_product = (
-        base.where(F.col("Products_ProcessedAt").isNull()).join(prod_keys, "ProductID", "left")
-        .select(F.lit("product").alias("kind"), "OrderDate", "NetAmount", "_in_raw")
-    )
-    both = no_customer.unionByName(no_product)
-    return both.groupBy("kind", year_of("OrderDate").alias("Year"), month_of("OrderDate").alias("Month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        exact_sum("NetAmount").alias("revenue"),
-        F.count(F.when(F.col("_in_raw").isNull(), 1)).alias("dangling_orders"),
+    months = [year_of("OrderDate").alias("Year"), month_of("OrderDate").alias("Month")]
+    parts = []
+    for kind, key, clean, raw in parents:
+        totals = orders.groupBy(key, *months).agg(F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue"))
+        # Spark would move an anti join before the grouping, where a busy account has all its orders.
+        lost = totals.join(clean.select(key, F.lit(True).alias("_clean")), key, "left").where(F.col("_clean").isNull())
+        known = raw.select(key).distinct().withColumn("_in_raw", F.lit(True))
+        parts.append(lost.join(known, key, "left").select(F.lit(kind).alias("kind"), "Year", "Month", "orders", "revenue", "_in_raw"))
+    return reduce(DataFrame.unionByName, parts).groupBy("kind", "Year", "Month").agg(
+        F.sum("orders").alias("orders"),
+        exact_sum("revenue").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("_in_raw").isNull(), F.col("orders"))), F.lit(0)).cast("bigint").alias("dangling_orders"),
     )
 
 
 def orphan_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orphan_orders(
-        master_frame(spark, source_dir),
-        read_table(spark, source_dir, "shop_customers"),
-        read_table(spark, source_dir, "shop_products"),
-    )
+    raw = read_shop(spark, source_dir)
+    silver = build_silver(raw, audit_time())
+    return orphan_orders(silver.orders, [
+        ("customer", "CustomerID", silver.customers, raw.customers), ("product", "ProductID", silver.products, raw.products),
+    ])
 
 
 def bad_registration_dates(customers: DataFrame) -> DataFrame:

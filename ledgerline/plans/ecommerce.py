@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.dates import month_of, parse_iso_date, year_of
+from ..functions.money import exact_sum, rounded_mean
 from ..functions.text import title_trim, trim_spaces, upper_trim
 from ..operators.dedupe import keep_first_by_key
 from ..operators.enrich import left_enrich
@@ -149,6 +150,21 @@ def segment_ranking(master: DataFrame) -> DataFrame:
     return dense_rank_global(agg, "TotalRevenue", "RevenueRank").orderBy("RevenueRank", "CustomerSegment")
 
 
+def segment_ranking_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`segment_ranking` from clean orders and customers, without the master table.
+
+    Orders are reduced to one row per customer before the join, so an account with
+    very many orders joins as a single row.
+    """
+    totals = orders.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders"), exact_sum("NetAmount").alias("revenue"))
+    known = known_only(customers.select("CustomerID", "CustomerSegment"), "CustomerSegment", UNKNOWN)
+    groups = totals.join(known, "CustomerID").groupBy("CustomerSegment").agg(
+        F.count(F.lit(1)).alias("TotalCustomers"), F.sum("orders").alias("TotalOrders"), exact_sum("revenue").alias("TotalRevenue")
+    )
+    report = groups.withColumn("AvgOrderValue", rounded_mean("TotalRevenue", "TotalOrders"))
+    return dense_rank_global(report, "TotalRevenue", "RevenueRank").orderBy("RevenueRank", "CustomerSegment")
+
+
 def product_performance(master: DataFrame) -> DataFrame:
     """Order metrics per (ProductName, Category), ranked by revenue within category.
 

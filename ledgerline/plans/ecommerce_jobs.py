@@ -10,7 +10,6 @@ like the raw tables; the tests compare both.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,17 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import audit_time, run_together
-from ..sources.sinks import partitioned_overwrite, read_back, table_overwrite, table_row_counts
-from ..sources.tables import read_table
+from ..sources.sinks import partitioned_overwrite, read_back, store_layer_counts, table_overwrite, table_row_counts
+from ..sources.tables import read_declared_table, read_table
 from . import ecommerce as ec
 
-_log = logging.getLogger(__name__)
-
 MASTER_TABLE = "salesdata"
 MONTHLY_TABLE = "monthlyrevenue_salesdata"
 SEGMENT_TABLE = "customersegmentation_salesdata"
 PRODUCT_TABLE = "product_performance_salesdata"
 REGION_TABLE = "region_sales_salesdata"
+LAYERS_TABLE = "layer_counts_salesdata"
 
 MONTHLY_COLUMNS = ["Year", "Month", "TotalRevenue", "TotalOrders", "AvgOrderValue"]
 SEGMENT_COLUMNS = ["CustomerSegment", "TotalCustomers", "TotalOrders", "TotalRevenue", "AvgOrderValue", "RevenueRank"]
@@ -51,9 +49,9 @@ class ShopInputs:
 
 def read_shop(spark: SparkSession, source_dir: str) -> ShopInputs:
     return ShopInputs(
-        read_table(spark, source_dir, "shop_orders"),
-        read_table(spark, source_dir, "shop_customers"),
-        read_table(spark, source_dir, "shop_products"),
+        read_declared_table(spark, source_dir, "shop_orders"),
+        read_declared_table(spark, source_dir, "shop_customers"),
+        read_declared_table(spark, source_dir, "shop_products"),
     )
 
 
@@ -108,7 +106,8 @@ def monthly_revenue_table(spark: SparkSession, source_dir: str, namespace: str |
 
 
 def segment_ranking_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
-    report = ec.segment_ranking(master_frame(spark, source_dir))
+    raw, at = read_shop(spark, source_dir), audit_time()
+    report = ec.segment_ranking_by_customer(ec.clean_orders(raw.orders, at), ec.clean_customers(raw.customers, at))
     return _write_report(report, SEGMENT_TABLE, SEGMENT_COLUMNS, namespace, ["RevenueRank", "CustomerSegment"])
 
 
@@ -179,8 +178,8 @@ def run_ecommerce_pipeline(
 
     The master is written once and the reports read it back, so the cleaning
     and joins run once per run. Layer row counts are gathered as metrics of
-    the master write itself, with no extra pass over the inputs. Every table
-    is replaced, never appended, and stored in the format ``fmt``.
+    the master write itself, with no extra pass over the inputs, and stored as
+    table ``layer_counts_salesdata``. Every table is replaced, never appended, and stored in the format ``fmt``.
     """
     at = at or audit_time()
     observations = {n: Observation(n) for n in
@@ -213,7 +212,7 @@ def run_ecommerce_pipeline(
         lambda: write_regional(ec.regional_sales(stored), namespace, fmt),
     ]
     written = [master_name, *run_together(writes)]
-    _log.info("e-commerce layer row counts: %s", layers)
+    store_layer_counts(spark, layers, LAYERS_TABLE, namespace, fmt)
     return PipelineRun(table_row_counts(spark, written), layers)
 
 

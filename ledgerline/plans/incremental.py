@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import micros_between
 from ..operators.dedupe import keep_last_by_key
 from ..operators.filters import keep_interval
+from ..sources.bucketed import BucketedTable
 
 SOURCE_NAME = "SalesData"
 CHANGE_COL = "UpdatedAt"
@@ -98,6 +99,9 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
 
 
+MERGED_COLUMNS = ["SaleID", "ChangeID", "StoreCode", "Quantity", "Amount", "Status", "Note", "UpdatedAt"]
+
+
 def latest_change_merge(changes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Merge changes into a table keyed by SaleID: the latest change time wins.
 
@@ -105,13 +109,27 @@ def latest_change_merge(changes: DataFrame, existing: DataFrame | None = None) -
     ChangeID. The result is a max over all versions, so applying changes in
     any order or in several batches gives the same table.
     """
-    cols = ["SaleID", "ChangeID", "StoreCode", "Quantity", "Amount", "Status", "Note", "UpdatedAt"]
-    rows = changes.select(*cols).where(F.col(CHANGE_COL).isNotNull())
+    rows = changes.select(*MERGED_COLUMNS).where(F.col(CHANGE_COL).isNotNull())
     if existing is not None:
-        rows = existing.select(*cols).unionByName(rows)
+        rows = existing.select(*MERGED_COLUMNS).unionByName(rows)
     return keep_last_by_key(rows, ["SaleID"], by=[CHANGE_COL, "ChangeID"])
 
 
+def merge_new_changes(versions: DataFrame, table: BucketedTable) -> None:
+    """Bring the reporting table up to date with the changes committed since its last merge.
+
+    Changes of the last merged commit time are taken again, since others may have
+    been committed at that moment; merging a change twice does no harm. Only buckets
+    with changed sales are rewritten.
+    """
+    merged_to = table.latest().get("merged_to")
+    changes = versions if merged_to is None else versions.where(F.col("CommittedAt") >= ntz(datetime.fromisoformat(merged_to)))
+    latest = changes.agg(F.max("CommittedAt")).first()[0]
+    if latest is not None:
+        buckets = table.buckets_of(changes.where(F.col(CHANGE_COL).isNotNull()))
+        table.replace(latest_change_merge(changes, table.read(buckets)), buckets, merged_to=latest.isoformat())
+
+
 # ---------------------------------------------------------------------------
 # Marks.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_run_dir
+from ..sources.bucketed import BucketedTable
 from ..sources.tables import read_table
 from . import incremental as inc
 
@@ -55,12 +56,17 @@ def sale_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.version_history(_versions(spark, source_dir))
 
 
-def sales_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every change into a reporting table written under the shared folder."""
-    merged = inc.latest_change_merge(_versions(spark, source_dir))
-    path = fresh_run_dir(spark, "upsert_merge")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def sales_upsert_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert the changes into a stored reporting table, by SaleID, and return it.
+
+    ``state_dir`` keeps the table between calls; a later call merges only changes
+    committed since. Without it every call starts from an empty table.
+    """
+    versions = _versions(spark, source_dir)
+    root = state_dir or fresh_run_dir(spark, "upsert_merge")
+    table = BucketedTable(spark, root, versions.select(*inc.MERGED_COLUMNS).schema, "SaleID")
+    inc.merge_new_changes(versions, table)
+    return table.read()
 
 
 def _load_once(spark, source_dir, label, marks=None, fail_first=False, state_dir=None):

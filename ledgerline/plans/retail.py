@@ -11,7 +11,6 @@ there; ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -25,10 +24,8 @@ from ..operators.filters import first_failed_rule, missing_any
 from ..operators.metrics import dense_rank_within, running_total, top_k
 from ..operators.quarantine import split_clean_and_quarantine
 from ..session import audit_time, job_dir, run_together
-from ..sources.sinks import table_overwrite, table_row_counts
-from ..sources.tables import ROW_ID, read_table, read_table_with_row_id
-
-_log = logging.getLogger(__name__)
+from ..sources.sinks import store_layer_counts, table_overwrite, table_row_counts
+from ..sources.tables import ROW_ID, as_catalog_table, read_table, read_table_with_row_id, table_scan
 
 REQUIRED = ["SaleID", "SaleDate", "ProductName", "Region", "NetAmount"]
 COMPLETED = "Completed"
@@ -37,6 +34,7 @@ MONTHLY_TABLE = "sales_monthly_revenue"
 TOP_TABLE = "sales_top_10_products_byrevenue"
 REP_TABLE = "sales_salesrep_scorecard"
 SEGMENT_TABLE = "sales_customer_segment"
+LAYERS_TABLE = "sales_layer_counts"
 
 
 def sale_rules(schema=None) -> list[tuple[str, Column]]:
@@ -267,7 +265,8 @@ def run_retail_pipeline(
 
     The clean rows are written once to the shared job folder and every report
     reads that copy, so deduplication runs once per run. Returns the written
-    tables' row counts and the raw and clean layer counts.
+    tables' row counts and the raw and clean layer counts, which are also stored
+    as table ``sales_layer_counts``.
     """
     at = at or audit_time()
     raw_obs, clean_obs = Observation("raw"), Observation("clean")
@@ -282,13 +281,14 @@ def run_retail_pipeline(
         lambda: table_overwrite(rep_scorecard(silver), REP_TABLE, namespace),
         lambda: table_overwrite(segment_summary(silver), SEGMENT_TABLE, namespace),
     ])
-    _log.info("retail layer row counts: %s", layers)
+    store_layer_counts(spark, layers, LAYERS_TABLE, namespace)
     return table_row_counts(spark, names), layers
 
 
 def retail_medallion_run(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     """Run the whole retail job once; return the written tables' row counts."""
-    tables, _ = run_retail_pipeline(spark, read_sales(spark, source_dir), namespace)
+    sales = table_scan(spark, as_catalog_table(spark, source_dir, "retail_sales"))
+    tables, _ = run_retail_pipeline(spark, sales, namespace)
     return tables
 
 
@@ -342,7 +342,8 @@ def _mean_sql(s: str, n: str) -> str:
     )
 
 
-_CLEAN_SQL = """
+# The clean sales as CTEs, also for reports of other modules.
+CLEAN_SQL = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY SaleID ORDER BY
     SaleDate NULLS LAST, Year NULLS LAST, Month NULLS LAST, ProductName NULLS LAST, Category NULLS LAST,
@@ -359,27 +360,27 @@ clean AS (
 """
 
 RETAIL_MONTHLY_REVENUE_BY_REGION_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT Region, Year, Month, count(SaleID) AS TotalOrders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS TotalRevenue
 FROM clean GROUP BY Region, Year, Month ORDER BY Year, Month, Region
 """
 
 RETAIL_TOP_PRODUCTS_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT ProductName, Category, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS TotalRevenue, count(SaleID) AS TotalOrders
 FROM clean GROUP BY ProductName, Category
 ORDER BY TotalRevenue DESC, ProductName ASC NULLS LAST, Category ASC NULLS LAST LIMIT 10
 """
 
 REP_SCORECARD_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT SalesRep, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS TotalRevenue, count(SaleID) AS TotalOrders,
        avg(CAST(Discount_Pct AS DOUBLE)) AS AvgDiscount
 FROM clean GROUP BY SalesRep ORDER BY TotalRevenue DESC, SalesRep NULLS LAST
 """
 
 RETAIL_SEGMENT_SUMMARY_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 g AS (SELECT CustomerSegment, count(SaleID) AS TotalOrders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS s,
              count(*) AS n, CAST(sum(Discount_Pct) AS DECIMAL(38,2)) AS ds, count(Discount_Pct) AS dn
       FROM clean GROUP BY CustomerSegment)
@@ -389,13 +390,13 @@ FROM g ORDER BY TotalRevenue DESC
 """
 
 RETAIL_LAYER_COUNTS_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT 'raw' AS layer, count(*) AS row_count FROM retail_sales
 UNION ALL SELECT 'clean', count(*) FROM clean
 """
 
 RETAIL_MEDALLION_RUN_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT 'sales_monthly_revenue' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT Region, Year, Month FROM clean)
 UNION ALL SELECT 'sales_top_10_products_byrevenue', least(10, count(*))
   FROM (SELECT DISTINCT ProductName, Category FROM clean)
@@ -404,7 +405,7 @@ UNION ALL SELECT 'sales_customer_segment', count(*) FROM (SELECT DISTINCT Custom
 """
 
 RETAIL_REGION_RUNNING_TOTAL_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 m AS (SELECT Region, Year, Month, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS TotalRevenue
       FROM clean WHERE Year IS NOT NULL AND Month IS NOT NULL GROUP BY Region, Year, Month)
 SELECT Region, Year, Month, TotalRevenue,
@@ -414,7 +415,7 @@ FROM m
 """
 
 REP_RANK_WITHIN_REGION_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 g AS (SELECT Region, SalesRep, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
       FROM clean GROUP BY Region, SalesRep)
 SELECT Region, SalesRep, orders, revenue,
@@ -423,7 +424,7 @@ FROM g
 """
 
 RETAIL_CATEGORY_DISCOUNT_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT Category, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue,
        avg(CAST(Discount_Pct AS DOUBLE)) AS avg_discount,
        CASE WHEN count(Discount_Pct) > 0
@@ -433,7 +434,7 @@ FROM clean GROUP BY Category
 """
 
 RETAIL_YEAR_OVER_YEAR_BY_REGION_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 y AS (SELECT Region, Year, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
       FROM clean WHERE Year IS NOT NULL GROUP BY Region, Year)
 SELECT a.Region, a.Year, a.revenue, b.revenue AS prev_year_revenue,
@@ -443,7 +444,7 @@ FROM y a LEFT JOIN y b ON a.Region IS NOT DISTINCT FROM b.Region AND b.Year = a.
 """
 
 RETAIL_DAILY_REVENUE_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 d AS (SELECT SaleDate, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
       FROM clean GROUP BY SaleDate)
 SELECT a.SaleDate, a.orders, a.revenue, CAST(sum(b.revenue) AS DECIMAL(38,2)) AS revenue_7d
@@ -452,7 +453,7 @@ GROUP BY a.SaleDate, a.orders, a.revenue
 """
 
 RETAIL_SEGMENT_REGION_MIX_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 g AS (SELECT Region, CustomerSegment, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
       FROM clean GROUP BY Region, CustomerSegment)
 SELECT Region, CustomerSegment, orders, revenue,
@@ -462,7 +463,7 @@ FROM g
 """
 
 STORED_PERIOD_MISMATCH_SQL = f"""
-WITH {_CLEAN_SQL}
+WITH {CLEAN_SQL}
 SELECT SaleID, SaleDate, Year, Month, CAST(year(SaleDate) AS INTEGER) AS date_year,
        CAST(month(SaleDate) AS INTEGER) AS date_month, NetAmount
 FROM clean
@@ -488,7 +489,7 @@ WHERE rn > 1 OR SaleID IS NULL OR SaleDate IS NULL OR ProductName IS NULL OR Reg
 """
 
 RETAIL_REP_MONTHLY_TREND_SQL = f"""
-WITH {_CLEAN_SQL},
+WITH {CLEAN_SQL},
 g AS (SELECT SalesRep, Year, Month, count(*) AS orders, CAST(sum(NetAmount) AS DECIMAL(38,2)) AS revenue
       FROM clean WHERE Year IS NOT NULL AND Month IS NOT NULL GROUP BY SalesRep, Year, Month)
 SELECT a.SalesRep, a.Year, a.Month, a.orders, a.revenue, b.revenue AS prev_month_revenue,

@@ -92,6 +92,12 @@ def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
+def store_layer_counts(spark: SparkSession, layers: dict[str, int], name: str, namespace: str | None, fmt: str = "parquet") -> str:
+    """Replace table ``name`` with the row count of each layer of a run."""
+    counts = spark.createDataFrame(list(layers.items()), "layer string, row_count bigint")
+    return table_overwrite(counts.coalesce(1), name, namespace, fmt)
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,

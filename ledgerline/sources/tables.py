@@ -8,10 +8,13 @@ filters into the scan.
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .schemas import BY_NAME
+
 ROW_ID = "_row_id"
 
 
@@ -42,21 +45,23 @@ def read_table_with_row_id(spark: SparkSession, source_dir: str, name: str) -> D
     )
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table, including one written earlier in the same run."""
-    return spark.read.table(name)
+def read_declared_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read raw table ``name`` with its declared columns and types; files with other types are an error."""
+    return spark.read.schema(BY_NAME[name]).parquet(table_path(source_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Read CSV with a header row.
+def as_catalog_table(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The catalog name of a raw table, which is entered there when it is first asked for.
 
-    Pass a declared ``schema`` (see :mod:`ledgerline.sources.schemas`); set
-    ``infer=True`` only for exploration, since inference reads the data twice.
-    Empty fields become NULL.
+    The entry only points to the files. Its name is the same for the same path.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    path = table_path(source_dir, name)
+    entry = f"{name}_{crc32(path.encode()):08x}"
+    if not spark.catalog.tableExists(entry):
+        spark.catalog.createTable(entry, path=path, source="parquet")
+    return entry
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table, including one written earlier in the same run."""
+    return spark.read.table(name)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.enrich import ColumnClashError
+from ledgerline.functions.text import title_trim
 from ledgerline.plans import ecommerce as ec
 from ledgerline.plans import ecommerce_jobs as jobs
 
@@ -193,3 +194,13 @@ def test_nan_amount_counts_as_missing(spark):
             (2, 1, 5, dt.date(2023, 1, 2), 1, 3.5, "Delivered", "Ohio", "Card")]
     out = ec.clean_orders(spark.createDataFrame(rows, schema), AT)
     assert [r.OrderID for r in out.collect()] == [2]
+
+
+def test_title_case_takes_the_upper_case_form(spark):
+    row = spark.sql("SELECT 'ǆep ǉUBAV  smith-JONES' AS name").select(title_trim("name")).first()
+    assert row[0] == "Ǆep Ǉubav  Smith-jones"
+
+
+def test_run_stores_the_row_count_of_every_layer(spark, sf0001):
+    jobs.ecommerce_medallion_run(spark, sf0001)
+    assert rows_of(spark.read.table(jobs.LAYERS_TABLE)) == rows_of(jobs.ecommerce_layer_counts(spark, sf0001))

@@ -173,3 +173,13 @@ def test_kept_state_copies_only_new_changes(spark, scratch):
     assert loaded() == [2, 3]
     log = inc.run_log(spark, inc.LoadState(state_dir)).orderBy("finished_at").collect()
     assert [r.copied_rows for r in log] == [1, 0, 1]
+
+
+def test_upsert_merge_continues_from_its_stored_table(spark, odd, tmp_path):
+    versions = spark.read.parquet(os.path.join(odd, "sales_versions.parquet"))
+    middle = sorted(row[0] for row in versions.select("CommittedAt").collect())[versions.count() // 2]
+    state = str(tmp_path / "state")
+    for name, rows in {"first": versions.where(F.col("CommittedAt") <= middle), "all": versions}.items():
+        rows.write.parquet(str(tmp_path / name / "sales_versions.parquet"))
+        merged = jobs.sales_upsert_merge(spark, str(tmp_path / name), state_dir=state)
+        assert rows_of(merged) == rows_of(inc.latest_change_merge(rows))

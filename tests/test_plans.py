@@ -8,6 +8,7 @@ import contextlib
 import os
 
 from ledgerline.plans import analytics_jobs as aj
+from ledgerline.plans import audits
 from ledgerline.plans import ecommerce as ec
 from ledgerline.plans import ecommerce_jobs as ej
 from ledgerline.plans import incremental as inc
@@ -80,6 +81,15 @@ def test_orders_are_reduced_before_they_meet_customers(spark, sf0001):
         assert "sum(" in plan[join:] or "count(1)" in plan[join:]
 
 
+def test_reports_without_the_master_reduce_orders_first(spark, sf0001):
+    raw = ej.read_shop(spark, sf0001)
+    orders, customers = ec.clean_orders(raw.orders, AT), ec.clean_customers(raw.customers, AT)
+    lost = audits.orphan_orders(orders, [("customer", "CustomerID", customers, raw.customers)])
+    for report in (ec.segment_ranking_by_customer(orders, customers), lost):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert "sum(NetAmount" in plan[plan.rindex("Join"):]
+
+
 def test_orders_of_a_very_large_account_are_split(spark):
     limits = {
         "spark.sql.shuffle.partitions": "40",
