@@ -13,6 +13,7 @@ neighbours in both orders give the exact borders.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,12 @@ LENGTH = 200
 ANCHOR = 32
 #: Places in a row of which one is an anchor.
 SPREAD = LENGTH - ANCHOR + 1
-#: Different surroundings of one anchor that are sorted together; larger groups are compared string by string.
-SORTED_TOGETHER = 200
+#: Different surroundings of one anchor that one task sorts together, about 50 MB; beyond that Spark compares string by string.
+SORTED_TOGETHER = 100_000
+#: Strings that are compared at a time when borders are looked for.
+CELLS = 1_000_000
+#: Surroundings of small groups that are handled together, about.
+AT_ONCE = 5_000
 _PLACE = np.uint64((1 << 22) - 1)
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(ANCHOR.bit_length() - 1)], np.uint64)
 
@@ -67,25 +72,53 @@ def around(data: bytes, place: int) -> tuple[int, int]:
     return max(0, place - SPREAD + 1), min(len(data), place + LENGTH)
 
 
-def borders(texts: list[tuple[bytes, bytes]]) -> list[tuple[int, int] | None]:
-    """For texts ``(before, after)`` around one anchor: how far each is repeated to the left and right.
+def borders(texts: list[tuple[bytes, bytes]], starts: list[int]) -> list[tuple[int, int] | None]:
+    """For texts ``(before, after)`` around anchors: how far each is repeated to the left and right.
 
-    Two texts repeat a string of 200 bytes when their common lengths on both
-    sides add up to that. Common lengths of any two texts are the smallest
-    between neighbours on the way from one to the other in sorted order.
+    Texts of one anchor stand together, from each place in ``starts`` on. A string of
+    200 bytes that starts ``back`` bytes before the anchor is repeated when another
+    text has the same last ``back`` bytes before it and the same rest after it.
+    Texts that agree so far are neighbours in sorted order. So for every ``back``
+    each order is cut where neighbours have less in common, and texts that are
+    together in both orders repeat the string.
     """
-    n, common = len(texts), []
+    orders, common, most = [], [], np.zeros(len(texts), int)
     for side in ([before[::-1] for before, _ in texts], [after for _, after in texts]):
-        order = np.array(sorted_order(side))
-        steps = np.array([common_length(side[i], side[j]) for i, j in zip(order, order[1:])], int)
-        lengths = np.zeros((n, n), int)
-        for i in range(n - 1):
-            lengths[order[i], order[i + 1 :]] = lengths[order[i + 1 :], order[i]] = np.minimum.accumulate(steps[i:])
-        common.append(lengths)
-    left, right = common
-    repeated = left + right >= LENGTH
-    np.fill_diagonal(repeated, False)
-    return [(int(left[i][r].max()), int(right[i][r].max())) if (r := repeated[i]).any() else None for i in range(n)]
+        order = [first + i for first, last in pairwise([*starts, len(texts)]) for i in sorted_order(side[first:last])]
+        steps = np.array([common_length(side[i], side[j]) for i, j in pairwise(order)], int)
+        steps[np.array(starts[1:], int) - 1] = -1
+        orders.append(np.array(order))
+        common.append(steps)
+        most[order] += np.maximum(np.append(steps, -1), np.append(-1, steps))
+    # Others have too little in common even with their neighbours.
+    likely = most >= LENGTH
+    n, number = int(likely.sum()), np.cumsum(likely) - 1
+    if not n:
+        return [None] * len(texts)
+    for side, order in enumerate(orders):
+        places = np.flatnonzero(likely[order])
+        orders[side] = number[order[places]]
+        common[side] = np.minimum.reduceat(common[side][: places[-1]], places[:-1])
+
+    def together(side: int, least: np.ndarray) -> np.ndarray:
+        """For every length in ``least``, a number for each text that those with so much in common share."""
+        numbers = np.zeros((len(least), n), int)
+        numbers[:, orders[side][1:]] = np.cumsum(common[side] < least[:, None], axis=1)
+        return numbers
+
+    farthest, nearest = np.full(n, -1), np.full(n, LENGTH)
+    step = max(1, CELLS // n)
+    for low in range(0, SPREAD, step):
+        back = np.arange(low, min(SPREAD, low + step))
+        strings = together(0, back) * n + together(1, LENGTH - back)
+        order = np.argsort(strings, axis=1)
+        ordered = np.take_along_axis(strings, order, 1)
+        row, place = np.nonzero(ordered[:, 1:] == ordered[:, :-1])
+        for found in (order[row, place], order[row, place + 1]):
+            np.maximum.at(farthest, found, back[row])
+            np.minimum.at(nearest, found, back[row])
+    reach = [(left, LENGTH - right) if left >= 0 else None for left, right in zip(farthest.tolist(), nearest.tolist())]
+    return [reach[i] if known else None for i, known in zip(number.tolist(), likely.tolist())]
 
 
 def remove_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -141,22 +174,23 @@ _CONTEXTS = pa.schema(
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans around anchors whose surroundings differ, from rows in the order of anchors."""
-    group: list[dict] = []
+    anchor, held, starts = None, [], []
 
-    def spans(rows: list[dict]) -> list[dict]:
-        found = zip(rows, borders([(row["before"], row["after"]) for row in rows]))
-        return [{"document": r["document"], "start": r["place"] - f[0], "end": r["place"] + f[1]} for r, f in found if f and r["alone"]]
+    def spans() -> pa.RecordBatch:
+        found = zip(held, borders([(before, after) for *_, before, after in held], starts) if held else ())
+        rows = [(document, place - f[0], place + f[1]) for (document, place, alone, *_), f in found if f and alone]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], names=["document", "start", "end"])
 
-    schema = pa.schema([("document", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            if group and row["anchor"] != group[0]["anchor"]:
-                found += spans(group)
-                group = []
-            group.append(row)
-        yield pa.RecordBatch.from_pylist(found, schema)
-    yield pa.RecordBatch.from_pylist(spans(group) if group else [], schema)
+        for key, *row in zip(*(batch.column(name).to_pylist() for name in ("anchor", "document", "place", "alone", "before", "after"))):
+            if key != anchor:
+                if len(held) >= AT_ONCE:
+                    yield spans()
+                    held, starts = [], []
+                anchor = key
+                starts.append(len(held))
+            held.append(row)
+    yield spans()
 
 
 def _all_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
