@@ -19,7 +19,7 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics_jobs, audits, channels, ecommerce_jobs, incremental_jobs, learning_jobs, retail
+from .plans import analytics_jobs, audits, buyers, channels, ecommerce_jobs, incremental_jobs, learning_jobs, monthly_close, profile, retail, retail_star
 from .streaming import jobs as streaming_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -52,6 +52,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rfm_customer_scores": analytics_jobs.rfm_customer_scores,
     "category_co_purchase": analytics_jobs.category_co_purchase,
     "state_revenue_rollup": analytics_jobs.state_revenue_rollup,
+    "customer_revenue_classes": buyers.customer_revenue_classes,
+    "anonymised_sales_export": buyers.anonymised_sales_export,
+    "monthly_close_run": monthly_close.monthly_close_run,
+    "retail_star_schema_run": retail_star.retail_star_schema_run,
+    "raw_table_profile": profile.raw_table_profile,
     "duplicate_key_report": audits.duplicate_key_report,
     "orders_quarantine": audits.orders_quarantine,
     "customers_quarantine": audits.customers_quarantine,

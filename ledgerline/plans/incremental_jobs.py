@@ -167,7 +167,7 @@ def feed_commit_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results stated as DuckDB SQL.
 
-_SOURCE_SQL = """
+SOURCE_SQL = """
 src AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY SaleID ORDER BY ChangeID DESC) AS rn FROM sales_versions)
@@ -175,7 +175,7 @@ src AS (
 """
 
 _BATCH_SQL = f"""
-WITH {_SOURCE_SQL},
+WITH {SOURCE_SQL},
 old AS (SELECT max(LastLoadedAt) AS m FROM load_marks WHERE TableName = 'SalesData'),
 new AS (SELECT max(UpdatedAt) AS m FROM src)
 SELECT SaleID, StoreCode, Quantity, Amount, Status, Note, UpdatedAt
@@ -188,7 +188,7 @@ INCREMENTAL_SALES_LOAD_SQL = _BATCH_SQL
 INCREMENTAL_RESTART_AFTER_FAILURE_SQL = _BATCH_SQL
 
 INCREMENTAL_FIRST_LOAD_SQL = f"""
-WITH {_SOURCE_SQL}
+WITH {SOURCE_SQL}
 SELECT SaleID, StoreCode, Quantity, Amount, Status, Note, UpdatedAt FROM src WHERE UpdatedAt IS NOT NULL
 """
 
@@ -197,18 +197,18 @@ SELECT 'SalesData' AS TableName, max(LastLoadedAt) AS LastLoadedAt FROM load_mar
 """
 
 NEXT_LOAD_MARK_SQL = f"""
-WITH {_SOURCE_SQL}
+WITH {SOURCE_SQL}
 SELECT max(UpdatedAt) AS newwatermark FROM src
 """
 
 COPY_CHANGED_ROWS_SQL = f"""
-WITH {_SOURCE_SQL}
+WITH {SOURCE_SQL}
 SELECT SaleID, StoreCode, Quantity, Amount, Status, Note, UpdatedAt FROM src
 WHERE UpdatedAt > TIMESTAMP '2024-03-01 00:00:00' AND UpdatedAt <= TIMESTAMP '2024-04-15 00:00:00'
 """
 
 ADVANCE_LOAD_MARK_SQL = f"""
-WITH {_SOURCE_SQL},
+WITH {SOURCE_SQL},
 new AS (SELECT max(UpdatedAt) AS m FROM src),
 old AS (SELECT max(LastLoadedAt) AS m FROM load_marks WHERE TableName = 'SalesData'),
 marks AS (
@@ -251,7 +251,7 @@ SELECT day, count(*) AS versions, count(CASE WHEN lag > 86400000000 THEN 1 END)
 FROM l GROUP BY day
 """
 
-_SERIES_SQL = """
+SERIES_SQL = """
 runs AS (
   SELECT t, row_number() OVER (ORDER BY t) AS k FROM (
     SELECT unnest([TIMESTAMP '2024-01-15', TIMESTAMP '2024-02-01', TIMESTAMP '2024-03-01',
@@ -286,12 +286,12 @@ dest AS (
 """
 
 INCREMENTAL_LOAD_SERIES_SQL = f"""
-WITH {_SERIES_SQL}
+WITH {SERIES_SQL}
 SELECT * FROM dest
 """
 
 MISSED_LATE_CHANGES_SQL = f"""
-WITH {_SERIES_SQL},
+WITH {SERIES_SQL},
 pairs AS (
   SELECT t, 1 AS seq, after AS mark FROM marks
   UNION ALL SELECT TIMESTAMP '2024-03-01', 0, m FROM init),
@@ -308,8 +308,8 @@ WHERE UpdatedAt IS NULL OR (mark_at_commit IS NOT NULL AND UpdatedAt <= mark_at_
 """
 
 LOAD_RECONCILIATION_SQL = f"""
-WITH {_SERIES_SQL},
-{_SOURCE_SQL.strip()}
+WITH {SERIES_SQL},
+{SOURCE_SQL.strip()}
 SELECT coalesce(s.SaleID, d.SaleID) AS SaleID,
        CASE WHEN d.SaleID IS NULL THEN 'missing' ELSE 'stale' END AS status,
        d.UpdatedAt AS dest_UpdatedAt, s.UpdatedAt AS source_UpdatedAt
@@ -322,7 +322,7 @@ WHERE (d.SaleID IS NOT NULL OR s.UpdatedAt IS NULL OR s.UpdatedAt > TIMESTAMP '2
 """
 
 INCREMENTAL_SERIES_RUN_LOG_SQL = f"""
-WITH {_SERIES_SQL},
+WITH {SERIES_SQL},
 n AS (SELECT m.k, count(c.SaleID) AS copied FROM marks m LEFT JOIN copies c ON c.run = m.k GROUP BY m.k)
 SELECT m.t AS run_time, m.old AS old_mark,
        CASE WHEN m.new IS NOT NULL AND (m.old IS NULL OR m.new > m.old) THEN m.new ELSE m.old END AS new_mark,
@@ -331,8 +331,8 @@ FROM marks m JOIN n ON n.k = m.k
 """
 
 DELETED_SALES_STILL_LOADED_SQL = f"""
-WITH {_SERIES_SQL},
-{_SOURCE_SQL.strip()},
+WITH {SERIES_SQL},
+{SOURCE_SQL.strip()},
 last AS (SELECT * FROM sales_deletions QUALIFY row_number() OVER (PARTITION BY SaleID ORDER BY DeletedAt DESC, DeletionID DESC) = 1)
 SELECT d.SaleID, d.StoreCode, d.Amount, d.UpdatedAt, l.DeletedAt, l.Reason
 FROM dest d JOIN last l ON l.SaleID = d.SaleID JOIN src s ON s.SaleID = d.SaleID WHERE l.DeletedAt >= s.CommittedAt

@@ -79,6 +79,14 @@ class BucketedTable:
             placed = rows.select(*self.schema.names, self.bucket().alias(BUCKET))
             placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
             folders[folder] = buckets
-        text = json.dumps({**record, "folders": {folder: held for folder, held in folders.items() if held}})
-        change = self.spark.range(1).select(F.lit(latest["version"] + 1).cast("long").alias("version"), F.lit(text).alias("record"))
+        self._store({**record, "folders": {folder: held for folder, held in folders.items() if held}})
+
+    def restore(self, version: int, **record) -> None:
+        """Make an earlier version current again, with what was stored with it and ``record``; version 0 is the empty table."""
+        row = self.records().where(F.col("version") == version).first() if version else None
+        self._store({**(json.loads(row["record"]) if row else {"folders": {}}), **record})
+
+    def _store(self, record: dict) -> None:
+        """Append the record that readers follow from now on."""
+        change = self.spark.range(1).select(F.lit(self.latest()["version"] + 1).cast("long").alias("version"), F.lit(json.dumps(record)).alias("record"))
         change.coalesce(1).write.mode("append").parquet(f"{self.root}/records")
