@@ -42,8 +42,10 @@ def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str | N
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw table stored as ``<name>.parquet`` in ``source_dir``."""
-    return stream_files(spark, source_dir, schemas.BY_NAME[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream a raw table stored as ``<name>.parquet`` in ``source_dir``, which may be one file or a folder of files."""
+    # As a pattern, the path may name a file as well; a plain path of a stream must be a folder.
+    path = os.path.join(source_dir, f"{{{name}.parquet}}")
+    return stream_files(spark, path, schemas.BY_NAME[name], max_files_per_trigger=max_files_per_trigger)
 
 
 def _run(writer, available_now: bool):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.ecommerce_jobs import MONTHLY_COLUMNS, REGION_COLUMNS
 from ..session import audit_time, fresh_run_dir
+from ..sources import schemas
 from ..sources.tables import read_table
 from . import feed
 from . import orders as ost
@@ -66,7 +67,7 @@ def stream_sales_feed_apply(spark: SparkSession, source_dir: str, state_dir: str
 def stream_feed_replay_dedupe(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or fresh_run_dir(spark, "feed_dedupe")
     feed.dedupe_feed(_versions_stream(spark, source_dir), root)
-    return spark.read.parquet(os.path.join(root, "log"))
+    return spark.read.schema(schemas.SALES_VERSIONS).parquet(os.path.join(root, "log"))
 
 
 def stream_late_change_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -90,6 +90,35 @@ def test_feed_jobs_match_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, sf0001, tmp_path_factory):
+    """The raw tables of the streams, each stored as a folder of files."""
+    root = tmp_path_factory.mktemp("many_files")
+    for name in ("sales_versions", "shop_orders"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_feed_replay_dedupe,
+    jobs.stream_monthly_revenue,
+    jobs.stream_sales_feed_apply,
+])
+def test_streams_read_tables_of_many_files(spark, sf0001, many_files, job):
+    got = rows_of(job(spark, many_files))
+    assert got and got == rows_of(job(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_feed_replay_dedupe,
+])
+def test_streams_of_empty_tables_give_no_rows(spark, sf0001, tmp_path, job):
+    for name in ("sales_versions", "shop_orders"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = job(spark, str(tmp_path))
+    assert got.columns == job(spark, sf0001).columns and got.count() == 0
+
+
 def test_hourly_totals_equal_brute_force_for_closed_hours(spark, sf0001):
     out = jobs.stream_store_hourly_totals(spark, sf0001)
     from .oracle import assert_same
