@@ -28,6 +28,7 @@ from ..sources import schemas
 BATCH = "_batch"
 REPLICA_COLUMNS = ["SaleID", "ChangeID", "StoreCode", "Quantity", "Amount", "Status", "Note", "UpdatedAt"]
 LATE_AFTER_US = 86_400_000_000
+ALERT_SCHEMA = "ChangeID bigint, SaleID bigint, UpdatedAt timestamp_ntz, CommittedAt timestamp_ntz, lag_hours double"
 
 
 def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str | None = None,

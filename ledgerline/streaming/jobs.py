@@ -73,7 +73,7 @@ def stream_feed_replay_dedupe(spark: SparkSession, source_dir: str, state_dir: s
 def stream_late_change_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or fresh_run_dir(spark, "late_alerts")
     feed.late_change_alerts(_versions_stream(spark, source_dir), root)
-    return spark.read.parquet(os.path.join(root, "alerts"))
+    return spark.read.schema(feed.ALERT_SCHEMA).parquet(os.path.join(root, "alerts"))
 
 
 def stream_store_hourly_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
