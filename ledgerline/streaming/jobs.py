@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans import ecommerce as ec
 from ..plans.ecommerce_jobs import MONTHLY_COLUMNS, REGION_COLUMNS
 from ..session import audit_time, fresh_run_dir
 from ..sources import schemas
@@ -42,7 +43,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str, state_dir: str
 
 def stream_regional_sales(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     stream, raw_like, at = _orders_run(spark, source_dir, "stream_regional", ("regional",), state_dir)
-    like = spark.read.parquet(stream.regional).drop(ost.BATCH).limit(0)
+    like = ec.regional_sales(ec.clean_orders(raw_like, at)).limit(0)
     return ost.regional_snapshot(spark, stream, like).select(*REGION_COLUMNS)
 
 

@@ -102,6 +102,7 @@ def many_files(spark, sf0001, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.stream_feed_replay_dedupe,
     jobs.stream_late_change_alerts,
+    jobs.stream_regional_sales,
     jobs.stream_monthly_revenue,
     jobs.stream_sales_feed_apply,
 ])
@@ -111,7 +112,7 @@ def test_streams_read_tables_of_many_files(spark, sf0001, many_files, job):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.stream_feed_replay_dedupe, jobs.stream_late_change_alerts,
+    jobs.stream_feed_replay_dedupe, jobs.stream_late_change_alerts, jobs.stream_regional_sales,
 ])
 def test_streams_of_empty_tables_give_no_rows(spark, sf0001, tmp_path, job):
     for name in ("sales_versions", "shop_orders"):
