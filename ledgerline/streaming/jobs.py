@@ -80,7 +80,7 @@ def stream_late_change_alerts(spark: SparkSession, source_dir: str, state_dir: s
 def stream_store_hourly_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or fresh_run_dir(spark, "store_hourly")
     feed.store_hourly_totals(_versions_stream(spark, source_dir), root)
-    return spark.read.parquet(os.path.join(root, "totals"))
+    return spark.read.schema(feed.HOURLY_SCHEMA).parquet(os.path.join(root, "totals"))
 
 
 # ---------------------------------------------------------------------------

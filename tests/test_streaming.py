@@ -103,6 +103,7 @@ def many_files(spark, sf0001, tmp_path_factory):
     jobs.stream_feed_replay_dedupe,
     jobs.stream_late_change_alerts,
     jobs.stream_regional_sales,
+    jobs.stream_store_hourly_totals,
     jobs.stream_monthly_revenue,
     jobs.stream_sales_feed_apply,
 ])
@@ -112,7 +113,7 @@ def test_streams_read_tables_of_many_files(spark, sf0001, many_files, job):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.stream_feed_replay_dedupe, jobs.stream_late_change_alerts, jobs.stream_regional_sales,
+    jobs.stream_feed_replay_dedupe, jobs.stream_late_change_alerts, jobs.stream_regional_sales, jobs.stream_store_hourly_totals,
 ])
 def test_streams_of_empty_tables_give_no_rows(spark, sf0001, tmp_path, job):
     for name in ("sales_versions", "shop_orders"):
