@@ -29,7 +29,7 @@ BATCH = "_batch"
 REPLICA_COLUMNS = ["SaleID", "ChangeID", "StoreCode", "Quantity", "Amount", "Status", "Note", "UpdatedAt"]
 LATE_AFTER_US = 86_400_000_000
 ALERT_SCHEMA = "ChangeID bigint, SaleID bigint, UpdatedAt timestamp_ntz, CommittedAt timestamp_ntz, lag_hours double"
-HOURLY_SCHEMA = "StoreCode string, hour_start timestamp_ntz, amount decimal(38,2), versions bigint"
+HOURLY_SCHEMA = "StoreCode string, hour_start timestamp, amount decimal(38,2), versions bigint"
 
 
 def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str | None = None,
