@@ -81,6 +81,13 @@ class BucketedTable:
             folders[folder] = buckets
         self._store({**record, "folders": {folder: held for folder, held in folders.items() if held}})
 
+    def append(self, rows: DataFrame, **record) -> None:
+        """Add ``rows`` to a table of one bucket and store ``record`` with the change; the rows it has are neither read nor moved."""
+        latest = self.latest()
+        folder = f"version-{latest['version'] + 1:06d}-{uuid4().hex[:8]}"
+        rows.select(*self.schema.names).write.option("compression", "zstd").parquet(f"{self.root}/{folder}/{BUCKET}=0")
+        self._store({**record, "folders": {**latest["folders"], folder: [0]}})
+
     def restore(self, version: int, **record) -> None:
         """Make an earlier version current again, with what was stored with it and ``record``; version 0 is the empty table."""
         row = self.records().where(F.col("version") == version).first() if version else None
