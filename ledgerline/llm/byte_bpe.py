@@ -26,11 +26,13 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern always begins a new match at a space before a visible character.
 CUT = re.compile(r" (?=\S)")
-MAX_STATES = 200_000
+MAX_STATES = 50_000
+MAX_PAIRS = 200_000
 MAX_CACHED_MATCHES = 500_000
 MAX_CACHED_CHUNKS = 60_000
 MAX_CACHED_LENGTH = 64
-BATCH_IDS = 4 << 20
+BATCH_IDS = 1 << 20
+BATCH_TEXTS = 1_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,6 +49,7 @@ class Transducer:
         self.bytes = {rank: token for token, rank in ranks.items()}
         self.unfinished = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self.apart: dict[int, bool] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -87,6 +90,16 @@ class Transducer:
             else:
                 return True
 
+    def _are_apart(self, left: int, right: int) -> bool:
+        """The same for two ids. Answers are kept: they take far less memory than the states that need them again."""
+        pair = left << 32 | right
+        found = self.apart.get(pair)
+        if found is None:
+            if len(self.apart) >= MAX_PAIRS:
+                self.apart.clear()
+            found = self.apart[pair] = self._stay_apart(self.bytes[left], self.bytes[right])
+        return found
+
     def _tokens(self, ends: tuple, at: int) -> tuple[int, ...]:
         """The ids that lead to position ``at``."""
         ids = []
@@ -115,7 +128,7 @@ class Transducer:
             part = held[start:]
             if not agreed and (token := self.ranks.get(part)) is not None:
                 before = ends[start][1] if start else last
-                if before is None or self._stay_apart(self.bytes[before], part):
+                if before is None or self._are_apart(before, token):
                     agreed = ends[start][2] | 1 << size
                     ends += ((start, token, agreed),)
             if part in self.unfinished:
@@ -271,7 +284,9 @@ def decode_documents(encoded: DataFrame, rank_path: str, ids_column: str = "ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_table(rank_path)
         for batch in batches:
-            texts = [decode_ids(tokens, ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=schema.names)
+            for begin in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(begin, BATCH_TEXTS)
+                texts = [decode_ids(tokens, ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part.column(0)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(ids_column, *others).mapInArrow(decode, schema)

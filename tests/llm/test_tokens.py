@@ -1,6 +1,8 @@
 """Packing, training order, separator scan and BPE against the tokenizers themselves."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -113,6 +115,22 @@ def test_transducer_on_random_bytes(tokenizers):
         assert transducer.encode(text.encode()) == library.encode_ordinary(text)
 
 
+def test_bpe_memory_is_bounded_on_new_words(tokenizers):
+    """The words are made up for the test; a process of its own shows how much memory they take."""
+    code = f"""
+import random, resource
+from ledgerline.llm.byte_bpe import TextEncoder
+encoder, rnd = TextEncoder("{tokenizers}/byte_bpe_50k.tiktoken"), random.Random(7)
+used = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+before = used()
+for _ in range(250):
+    encoder.encode(" ".join("".join(rnd.choices("aeinorsthlmd", k=9)) for _ in range(1000)))
+print(used() - before)
+"""
+    grown = int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout)
+    assert grown < 140
+
+
 def test_utf8_stream_takes_any_cut():
     text = "aé中😀b"
     for size in range(1, 5):
