@@ -1,11 +1,10 @@
 """Byte-level BPE as a finite-state transducer, and streaming decoding.
 
 A token sequence is what BPE makes of a text exactly when every two neighbours
-stay apart on their own. So each prefix of a text has one possible last token,
-and it is enough to remember where a later token could still begin. The
-transducer's states hold that: the last token that is certain and the bytes
-after it. A state is made when some text first needs it, and tokens come out as
-soon as every possible continuation agrees on them.
+stay apart on their own. So the tokens are the transducer's states: reading the
+bytes of a token leads from any token that stays apart from it, and writes its
+id. A text has exactly one such path, and so has each of its prefixes. The path
+is looked for with the longest tokens first; no place is reached twice.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,12 +26,14 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern always begins a new match at a space before a visible character.
 CUT = re.compile(r" (?=\S)")
-MAX_STATES = 50_000
-MAX_PAIRS = 200_000
+#: Texts in which some space comes before no visible character, for Arrow.
+OTHER_SPACES = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+MAX_PAIRS = 400_000
 MAX_CACHED_MATCHES = 500_000
-MAX_CACHED_CHUNKS = 60_000
+MAX_CACHED_CHUNKS = 200_000
 MAX_CACHED_LENGTH = 64
-BATCH_IDS = 1 << 20
+#: Bytes of text that are encoded together.
+BATCH_BYTES = 8 << 20
 BATCH_TEXTS = 1_000
 
 
@@ -49,15 +51,8 @@ class Transducer:
         self.bytes = {rank: token for token, rank in ranks.items()}
         self.unfinished = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self.apart: dict[int, bool] = {}
-        self.reset()
-
-    def reset(self) -> None:
-        """Forget all states but the first: no token yet, no bytes held."""
-        self.states: list[tuple] = []
-        self.number: dict[tuple[int | None, bytes], int] = {}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._state(None, b"", ((0, None, 1),), (0,))
+        #: Whether a move leads from one token to another, by both ids.
+        self.moves: dict[int, bool] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts that the last merge of a token joins; none for a single byte."""
@@ -90,74 +85,41 @@ class Transducer:
             else:
                 return True
 
-    def _are_apart(self, left: int, right: int) -> bool:
-        """The same for two ids. Answers are kept: they take far less memory than the states that need them again."""
-        pair = left << 32 | right
-        found = self.apart.get(pair)
-        if found is None:
-            if len(self.apart) >= MAX_PAIRS:
-                self.apart.clear()
-            found = self.apart[pair] = self._stay_apart(self.bytes[left], self.bytes[right])
-        return found
-
-    def _tokens(self, ends: tuple, at: int) -> tuple[int, ...]:
-        """The ids that lead to position ``at``."""
-        ids = []
-        while at:
-            at, token, _ = ends[at]
-            ids.append(token)
-        return tuple(ids[::-1])
-
-    def _state(self, last: int | None, held: bytes, ends: tuple, open_starts: tuple) -> int:
-        """``ends`` has for each position in ``held`` where the token that ends
-        there begins, its id, and as bits all boundaries that lead there;
-        ``open_starts`` are the positions where a later token may begin."""
-        key = (last, held)
-        found = self.number.get(key)
-        if found is None:
-            found = self.number[key] = len(self.states)
-            self.states.append((last, held, ends, open_starts))
-        return found
-
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, held, ends, starts = self.states[state]
-        held += bytes((byte,))
-        size = len(held)
-        agreed, open_starts = 0, []
-        for start in starts:
-            part = held[start:]
-            if not agreed and (token := self.ranks.get(part)) is not None:
-                before = ends[start][1] if start else last
-                if before is None or self._are_apart(before, token):
-                    agreed = ends[start][2] | 1 << size
-                    ends += ((start, token, agreed),)
-            if part in self.unfinished:
-                open_starts.append(start)
-        # Boundaries on the way to every place where a later token may begin are certain.
-        for start in open_starts:
-            agreed &= ends[start][2]
-        certain = agreed.bit_length() - 1
-        emitted = self._tokens(ends, certain)
-        if certain:
-            last = ends[certain][1]
-            ends = ((0, None, 1), *[(start - certain, token, path >> certain) for start, token, path in ends[certain + 1 :]])
-        open_starts.append(size)
-        found = self._state(last, held[certain:], ends, tuple([start - certain for start in open_starts])), emitted
-        self.moves[state << 8 | byte] = found
+    def _move(self, left: int, right: int) -> bool:
+        """Finds out whether a move leads from one token to another, and remembers it."""
+        if len(self.moves) >= MAX_PAIRS:
+            self.moves.clear()
+        found = self.moves[left << 32 | right] = self._stay_apart(self.bytes[left], self.bytes[right])
         return found
 
     def encode(self, data: bytes) -> list[int]:
-        if data in self.ranks:
-            return [self.ranks[data]]
-        if len(self.states) > MAX_STATES:
-            self.reset()
-        state, ids, moves = 0, [], self.moves
-        for byte in data:
-            state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
-            if emitted:
-                ids += emitted
-        _, held, ends, _ = self.states[state]
-        ids += self._tokens(ends, len(held))
+        ranks, unfinished, moves = self.ranks, self.unfinished, self.moves
+        if data in ranks:
+            return [ranks[data]]
+        ids, begins, size = [], [], len(data)
+        begin, end, last = 0, None, None
+        while begin < size:
+            if end is None:  # no token from here is longer
+                end = begin + 1
+                while end < size and data[begin:end] in unfinished:
+                    end += 1
+            while end > begin:
+                token = ranks.get(data[begin:end])
+                if token is not None:
+                    if last is None:
+                        break
+                    allowed = moves.get(last << 32 | token)
+                    if allowed or allowed is None and self._move(last, token):
+                        break
+                end -= 1
+            if end > begin:
+                ids.append(token)
+                begins.append(begin)
+                begin, end, last = end, None, token
+            else:  # a dead end: the token before must be shorter
+                begin, end = begins.pop(), begin - 1
+                ids.pop()
+                last = ids[-1] if ids else None
         return ids
 
 
@@ -191,10 +153,29 @@ class TextEncoder(dict):
             self[part] = packed
         return packed
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text; none for a null or empty text."""
-        first, *parts = CUT.split(text or "")
-        return np.frombuffer(self.encode_part(first) + b"".join(map(self.__getitem__, parts)), np.int32)
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text."""
+        first, *parts = CUT.split(text)
+        return self.encode_part(first) + b"".join(map(self.__getitem__, parts))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts; none for a null or empty text. A part that several texts share is looked up once."""
+        texts = texts.fill_null("")
+        apart = pc.match_substring_regex(texts, OTHER_SPACES)
+        parts = pc.split_pattern(pc.if_else(apart, "", texts), " ")
+        starts, words = parts.offsets.to_numpy(), parts.values.dictionary_encode()
+        # Before the first part of a text there is no space, so it has an entry of its own.
+        firsts = [self.encode(text) for text in pc.if_else(apart, texts, parts.values.take(parts.offsets[:-1])).to_pylist()]
+        packed = [*map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), *firsts]
+        entries = words.indices.to_numpy().astype(np.int64)
+        entries[starts[:-1]] = np.arange(len(packed) - len(texts), len(packed))
+
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        lengths = sizes[entries]
+        ends = np.cumsum(lengths)
+        places = np.repeat((np.cumsum(sizes) - sizes)[entries] - ends + lengths, lengths) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(packed), np.int32)[places]
+        return pa.ListArray.from_arrays(np.append(0, ends[starts[1:] - 1]).astype(np.int32), ids)
 
 
 class Utf8Stream:
@@ -255,19 +236,15 @@ def encode_documents(docs: DataFrame, rank_path: str, id_column: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(rank_path)
-
-        def table(keys: pa.Array, rows: list[np.ndarray]) -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(ends, np.concatenate(rows))], names=schema.names)
-
         for batch in batches:
-            rows, begin, held = [], 0, 0
-            for i, text in enumerate(batch.column(1), 1):
-                rows.append(encoder.encode(text.as_py()))
-                held += len(rows[-1])
-                if held >= BATCH_IDS or i == len(batch):
-                    yield table(batch.column(0).slice(begin, i - begin), rows)
-                    rows, begin, held = [], i, 0
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64)
+            begin = 0
+            while begin < len(batch):
+                done = sizes[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(sizes, done + BATCH_BYTES)))
+                part = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays([part.column(0), encoder.encode_all(part.column(1))], names=schema.names)
+                begin = end
 
     return docs.select(id_column, text_column).mapInArrow(encode, schema)
 

@@ -8,11 +8,12 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerline.llm.byte_bpe import PATTERN, Transducer, Utf8Stream, decode_documents, encode_documents, read_ranks
+from ledgerline.llm.byte_bpe import PATTERN, TextEncoder, Transducer, Utf8Stream, decode_documents, encode_documents, read_ranks
 from ledgerline.llm.packing import closest_fill, pack_documents
 from ledgerline.llm.separator_scan import count_document_tokens
 from ledgerline.llm.training_order import feistel_slots, read_sequences, write_training_order
@@ -115,6 +116,29 @@ def test_transducer_on_random_bytes(tokenizers):
         assert transducer.encode(text.encode()) == library.encode_ordinary(text)
 
 
+def test_bpe_takes_any_white_space(tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.tiktoken"
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choices([" ", " the", "a", "'s", "1", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "é.", "x "], k=rnd.randint(0, 9))) for _ in range(3000)]
+    found = TextEncoder(path).encode_all(pa.array([*texts, None])[1:]).to_pylist()
+    assert found == [*map(library.encode_ordinary, texts[1:]), []]
+
+
+def test_new_words_take_few_steps(tokenizers):
+    """The words are made up for the test; function calls stand for time, since they do not depend on the machine."""
+    transducer, rnd = Transducer(read_ranks(f"{tokenizers}/byte_bpe_50k.tiktoken")), random.Random(7)
+    words = ["".join(rnd.choices(["th", "en", "tion", "er", "ing", "sh", "ou"], k=8)).encode() for _ in range(11_000)]
+    for word in words[:10_000]:
+        transducer.encode(word)
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event == "call" else None)
+    for word in words[10_000:]:
+        transducer.encode(word)
+    sys.setprofile(None)
+    assert len(calls) < 2_000
+
+
 def test_bpe_memory_is_bounded_on_new_words(tokenizers):
     """The words are made up for the test; a process of its own shows how much memory they take."""
     code = f"""
