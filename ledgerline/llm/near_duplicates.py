@@ -34,10 +34,12 @@ SMALL_BAND = 48
 #: Sets under one key that are paired with each other; in larger groups all meet the first set, see below.
 PAIRED = 16
 SKETCH_BITS = 4096
-#: Documents that common shingles are looked for in, about. They only decide in which order segments are used.
-SAMPLE = 4_000
+#: A shingle is common if it is in this many documents at least and makes up one in ``COMMON`` of all shingles.
 COMMON_IN = 8
-COMMON_SHINGLES = 200_000
+COMMON = 200_000
+#: Shingles that are counted together, and documents in a task that counts, about. In short stretches few shingles are rare enough to be left out.
+COUNTED_SHINGLES = 1 << 22
+COUNTED_DOCUMENTS = 16_000
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(SHINGLE)], np.uint64)
 
@@ -134,19 +136,43 @@ def segment_keys(found: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def common_shingles(docs: DataFrame, id_column: str, text_column: str) -> np.ndarray:
-    """Shingles that many documents of a small sample share, ascending; at most ``COMMON_SHINGLES``."""
-    step = max(1, docs.count() // SAMPLE)
-    sample = docs.where(F.pmod(F.xxhash64(id_column), F.lit(step)) == 0).select(text_column)
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles with their counts in one stretch of documents after another, and the size of each stretch under null.
+
+    Shingles below half the share of a common one are left out. Over all
+    stretches, a shingle so loses less than half of what makes it common.
+    """
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        kept = 2 * COMMON * counts >= size
+        columns = [pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(values[kept].view(np.int64))]), pa.array(np.append(size, counts[kept]))]
+        return pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            held.append(shingles(text.as_py()))
+            size += len(held[-1])
+            if size >= COUNTED_SHINGLES:
+                yield counted()
+                held, size = [], 0
+    if size:
+        yield counted()
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()).view(np.int64))], names=["shingle"])
 
-    counts = sample.mapInArrow(listed, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
-    rows = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()
-    return np.sort(np.array([row.shingle for row in rows], np.int64).view(np.uint64))
+def common_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
+    """The common shingles of all documents, ascending.
+
+    None is missing, and all make up at least half the share that ``COMMON``
+    asks for, so there are never more than twice that many.
+    """
+    texts = docs.select(text_column).coalesce(max(1, docs.count() // COUNTED_DOCUMENTS))
+    counts = texts.mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_IN)
+    # The null row has the number of all shingles, so it comes first, and the limit is beyond the last common one.
+    found = counts.orderBy(F.desc("n"), F.asc_nulls_first("shingle")).limit(2 * COMMON + 1).toArrow()
+    values, n = found["shingle"].fill_null(0).to_numpy(), found["n"].to_numpy()
+    return np.sort(values[1:][2 * COMMON * n[1:] >= n[0]].view(np.uint64)) if len(n) else np.empty(0, np.uint64)
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +333,7 @@ def _linked_documents(docs: DataFrame, id_column: str, text_column: str) -> Data
     """
     spark, folder = docs.sparkSession, fresh_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.select(id_column, text_column, F.xxhash64(id_column, text_column).alias("document"))
-    common = common_shingles(docs, id_column, text_column)
+    common = common_shingles(docs, text_column)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -72,6 +72,15 @@ def test_near_groups(documents, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_common_shingles_are_counted_in_all_documents(spark, monkeypatch):
+    """One shingle is in 8 of 9,000 documents, one in 7, and all others are in one."""
+    monkeypatch.setattr(near_duplicates, "COUNTED_DOCUMENTS", 1_000)
+    text = F.when(F.col("id") % 1200 == 5, "in eight of the documents").when(F.col("id") % 1300 == 6, "in seven of the documents")
+    docs = spark.range(9_000, numPartitions=12).select(F.coalesce(text, F.concat(F.lit("a b c d "), "id")).alias("text"))
+    assert len(near_duplicates.common_shingles(docs, "text")) == 1
+    assert len(near_duplicates.common_shingles(docs.limit(0), "text")) == 0
+
+
 def test_near_groups_in_a_large_group(spark, monkeypatch):
     """Texts that drift apart from the first share keys with it, but are linked only with each other."""
     monkeypatch.setattr(near_duplicates, "PAIRED", 3)
